@@ -39,6 +39,8 @@ def _norm(v):
         return int(f) if f.is_integer() and abs(f) < 2**53 else f
     if isinstance(v, (np.bool_,)):
         return bool(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     return v
