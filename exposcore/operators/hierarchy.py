@@ -22,6 +22,7 @@ from exposcore.functions import tags
 from exposcore.operators import spatial
 from exposcore.operators.landuse import registry_osm_id
 from exposcore.operators.spatial import GEOMETRY
+from exposcore.sources.tables import materialize
 
 # Nesting depth after which discovery stops (country > province > city > ...).
 MAX_DEPTH = 64
@@ -49,19 +50,18 @@ def child_edges(prepared: DataFrame, seed_ids: DataFrame) -> DataFrame:
 
 def discover(seed_ids: DataFrame, edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Seeds plus every map id reachable from them along ``edges``."""
-    known = seed_ids.select("osm_id").distinct().checkpoint()
+    known = materialize(seed_ids.select("osm_id").distinct())
     frontier = known
     for _ in range(max_depth):
-        step = (
+        step = materialize(
             edges.join(frontier.withColumnRenamed("osm_id", "parent_osm_id"), "parent_osm_id", "left_semi")
             .select(F.col("child_osm_id").alias("osm_id"))
             .distinct()
             .join(known, "osm_id", "left_anti")
-            .checkpoint()
         )
         if step.isEmpty():
             break
-        known = known.unionByName(step).checkpoint()
+        known = materialize(known.unionByName(step))
         frontier = step
     return known
 
@@ -99,17 +99,16 @@ def direct_parents(edges: DataFrame) -> DataFrame:
 def depths(discovered: DataFrame, direct: DataFrame, edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """(osm_id, depth, ancestors): depth is the longest chain of direct
     parents from a root (0 for a root); ancestors counts all parents."""
-    d = discovered.select("osm_id").withColumn("depth", F.lit(0)).checkpoint()
+    d = materialize(discovered.select("osm_id").withColumn("depth", F.lit(0)))
     for _ in range(max_depth):
         up = (
             direct.join(d.withColumnRenamed("osm_id", "parent_osm_id"), "parent_osm_id")
             .groupBy(F.col("child_osm_id").alias("osm_id"))
             .agg((F.max("depth") + 1).alias("cand"))
         )
-        nxt = (
+        nxt = materialize(
             d.join(up, "osm_id", "left")
             .select("osm_id", F.greatest(F.col("depth"), F.coalesce(F.col("cand"), F.lit(0))).cast("int").alias("depth"))
-            .checkpoint()
         )
         changed = nxt.join(d, ["osm_id", "depth"], "left_anti")
         d = nxt

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from exposcore.functions import tags
 from exposcore.operators import spatial
 from exposcore.operators.spatial import GEOMETRY
+from exposcore.sources.tables import materialize
 
 # Weights of the person-area ratio, per square metre of each kind of surface.
 OUTDOOR_WEIGHT = 0.5
@@ -185,11 +186,11 @@ def area_ratios(
     features get zero surfaces and a null ratio.
     """
     ids = area_ids.select(AREA_KEY).distinct()
-    geo = area_geometries(prepared, ids)
+    geo = materialize(area_geometries(prepared, ids))
     counts = poi_counts(prepared, points)
     classified = classify_buildings(buildings_in_areas(prepared, geo), counts)
     indoor = indoor_areas(indoor_totals(classified), scaled=not documented)
-    belonging = outdoor_in_areas(prepared, geo, documented)
+    belonging = materialize(outdoor_in_areas(prepared, geo, documented))
     outdoor = outdoor_totals(outermost_outdoors(belonging, nested_outdoor_pairs(belonging), sum_parts=documented))
     j = ids.join(outdoor, AREA_KEY, "left").join(indoor, AREA_KEY, "left")
     o = F.coalesce(F.col("outdoor_area"), F.lit(0)).cast("long")

@@ -16,7 +16,7 @@ from exposcore.sources import tables
 
 
 def _prepared(spark: SparkSession, src_dir: str) -> DataFrame:
-    return spatial.prepare_polygons(tables.read_osm_polygons(spark, src_dir))
+    return tables.materialize(spatial.prepare_polygons(tables.read_osm_polygons(spark, src_dir)))
 
 
 def _small(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def _outdoor(spark: SparkSession, src_dir: str, documented: bool = False):
     prepared = _prepared(spark, src_dir)
     small = _small(spark, src_dir)
     geo = lu.area_geometries(prepared, small)
-    belonging = lu.outdoor_in_areas(prepared, geo, documented)
+    belonging = tables.materialize(lu.outdoor_in_areas(prepared, geo, documented))
     return small, belonging, lu.nested_outdoor_pairs(belonging)
 
 
@@ -153,9 +153,9 @@ class Hierarchy:
         self.prepared = _prepared(spark, src_dir)
         registry = registry if registry is not None else tables.read_neighbourhoods(spark, src_dir)
         self.seeds = hi.seeds(registry)
-        all_edges = hi.child_edges(self.prepared, self.seeds).checkpoint()
+        all_edges = tables.materialize(hi.child_edges(self.prepared, self.seeds))
         self.discovered = hi.discover(self.seeds, all_edges)
-        self.edges = hi.hierarchy(all_edges, self.discovered).checkpoint()
+        self.edges = tables.materialize(hi.hierarchy(all_edges, self.discovered))
 
     def flags(self) -> DataFrame:
         return hi.area_flags(self.prepared, self.discovered, self.edges)
@@ -175,5 +175,5 @@ def direct_parents(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def area_depths(spark: SparkSession, src_dir: str) -> DataFrame:
     h = Hierarchy(spark, src_dir)
-    direct = hi.direct_parents(h.edges).checkpoint()
+    direct = tables.materialize(hi.direct_parents(h.edges))
     return hi.depths(h.discovered, direct, h.edges)

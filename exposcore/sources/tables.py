@@ -145,3 +145,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that several later steps read (prepared
+    polygons, features per area), so they are neither recomputed per use
+    nor lost with an executor. The rows are cached while the checkpoint is
+    written, so they are computed once rather than once per job."""
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
