@@ -133,22 +133,27 @@ def point_inside_or_on_sql(px: str, py: str, edges: str, v: str = "qe", tol: flo
 
 def _intersection_params(s: str, t: str) -> str:
     """Parameters along segment ``s`` where it meets segment ``t``; for
-    collinear segments, the projections of ``t``'s endpoints."""
-    rx, ry = f"({s}.x2 - {s}.x1)", f"({s}.y2 - {s}.y1)"
-    sx, sy = f"({t}.x2 - {t}.x1)", f"({t}.y2 - {t}.y1)"
-    qx, qy = f"({t}.x1 - {s}.x1)", f"({t}.y1 - {s}.y1)"
-    den = f"({rx} * {sy} - {ry} * {sx})"
-    tp = f"(({qx} * {sy} - {qy} * {sx}) / {den})"
-    up = f"(({qx} * {ry} - {qy} * {rx}) / {den})"
-    rr = f"({rx} * {rx} + {ry} * {ry})"
+    collinear segments, the projections of ``t``'s endpoints.
+
+    Shared terms are bound once through a one-element array, which keeps
+    the expression small and evaluates them once per pair of segments."""
     slack = f"{PARAM_SLACK!r}D"
-    return (
-        f"CASE WHEN {den} != 0D THEN "
-        f"CASE WHEN {up} >= -{slack} AND {up} <= 1D + {slack} THEN array({tp}) ELSE CAST(array() AS array<double>) END "
-        f"WHEN ({qx} * {ry} - {qy} * {rx}) = 0D AND {rr} > 0D THEN "
-        f"array(({qx} * {rx} + {qy} * {ry}) / {rr}, ((({t}.x2 - {s}.x1) * {rx}) + (({t}.y2 - {s}.y1) * {ry})) / {rr}) "
-        f"ELSE CAST(array() AS array<double>) END"
+    empty = "CAST(array() AS array<double>)"
+    terms = (
+        f"named_struct('rx', {s}.x2 - {s}.x1, 'ry', {s}.y2 - {s}.y1, 'sx', {t}.x2 - {t}.x1, 'sy', {t}.y2 - {t}.y1, "
+        f"'qx', {t}.x1 - {s}.x1, 'qy', {t}.y1 - {s}.y1, 'ex', {t}.x2 - {s}.x1, 'ey', {t}.y2 - {s}.y1)"
+    )
+    derived = (
+        "named_struct('d', g.rx * g.sy - g.ry * g.sx, 'c', g.qx * g.ry - g.qy * g.rx, "
+        "'n', g.qx * g.sy - g.qy * g.sx, 'rr', g.rx * g.rx + g.ry * g.ry, "
+        "'p0', g.qx * g.rx + g.qy * g.ry, 'p1', g.ex * g.rx + g.ey * g.ry)"
+    )
+    body = (
+        f"CASE WHEN gd.d != 0D THEN "
+        f"CASE WHEN gd.c / gd.d >= -{slack} AND gd.c / gd.d <= 1D + {slack} THEN array(gd.n / gd.d) ELSE {empty} END "
+        f"WHEN gd.c = 0D AND gd.rr > 0D THEN array(gd.p0 / gd.rr, gd.p1 / gd.rr) ELSE {empty} END"
     )
+    return f"transform(array({terms}), g -> transform(array({derived}), gd -> {body})[0])[0]"
 
 
 def _piece_midpoints(s: str, other_edges: str, tv: str) -> str:
@@ -204,3 +209,67 @@ def interiors_meet_sql(a: str, b: str) -> str:
         f"{point_strictly_inside_sql(f'{b}_inner.x', f'{b}_inner.y', f'{a}_edges', 'id', EDGE_TOLERANCE)})"
     )
     return f"({boxes} AND (CASE WHEN {a}_is_rect AND {b}_is_rect THEN true ELSE {general} END))"
+
+
+def oriented_edges_sql(rings: str = "rings") -> str:
+    """Edges with the shell counter-clockwise and holes clockwise, so that
+    the shoelace sum over any closed boundary gives its area with sign."""
+    signed = "aggregate(sequence(0, size(rr) - 2), 0D, (acc, oi) -> acc + rr[oi].x * rr[oi + 1].y - rr[oi + 1].x * rr[oi].y)"
+    fwd = "named_struct('x1', rr[oi].x, 'y1', rr[oi].y, 'x2', rr[oi + 1].x, 'y2', rr[oi + 1].y)"
+    rev = "named_struct('x1', rr[oi + 1].x, 'y1', rr[oi + 1].y, 'x2', rr[oi].x, 'y2', rr[oi].y)"
+    return (
+        f"flatten(transform({rings}, (rr, rk) -> transform(array({signed}), sa -> "
+        f"transform(sequence(0, size(rr) - 2), oi -> CASE WHEN (sa > 0D) = (rk = 0) THEN {fwd} ELSE {rev} END))[0]))"
+    )
+
+
+def _pieces(s: str, other_edges: str, tv: str) -> str:
+    """Pieces of segment ``s`` cut at ``other_edges``, with their midpoints."""
+    params = (
+        f"array_sort(array_distinct(concat(array(0D, 1D), filter(flatten(transform({other_edges}, {tv} -> "
+        f"{_intersection_params(s, tv)})), pv -> pv > 0D AND pv < 1D))))"
+    )
+    dx, dy = f"({s}.x2 - {s}.x1)", f"({s}.y2 - {s}.y1)"
+    return (
+        f"transform(array({params}), ps -> transform(sequence(1, size(ps) - 1), k -> named_struct("
+        f"'x1', {s}.x1 + ps[k - 1] * {dx}, 'y1', {s}.y1 + ps[k - 1] * {dy}, "
+        f"'x2', {s}.x1 + ps[k] * {dx}, 'y2', {s}.y1 + ps[k] * {dy}, "
+        f"'mx', {s}.x1 + (ps[k - 1] + ps[k]) / 2D * {dx}, 'my', {s}.y1 + (ps[k - 1] + ps[k]) / 2D * {dy})))[0]"
+    )
+
+
+def overlap_area_sql(a: str, b: str) -> str:
+    """Surface shared by polygons ``{a}_*`` and ``{b}_*`` (columns ``_oedges``
+    from ``oriented_edges_sql`` and ``_edges``).
+
+    By Green's theorem the area of A and B together is half the shoelace sum
+    over the boundary of their intersection, which consists of the pieces of
+    A's boundary inside B, the pieces of B's boundary inside A, and the
+    boundary pieces they share running the same way (counted once). The
+    shoelace terms are taken relative to A's box corner, so that large map
+    coordinates do not cancel away the digits of small surfaces."""
+    ox, oy = f"{a}_xmin", f"{a}_ymin"
+
+    def inside_terms(p: str, q: str, v: str, shared: bool) -> str:
+        on_same = (
+            f"exists({q}_oedges, {v}e -> {_on_edge(v + 'p.mx', v + 'p.my', v + 'e', EDGE_TOLERANCE)} AND "
+            f"(({v}p.x2 - {v}p.x1) * ({v}e.x2 - {v}e.x1) + ({v}p.y2 - {v}p.y1) * ({v}e.y2 - {v}e.y1)) > 0D)"
+        )
+        inside = point_strictly_inside_sql(f"{v}p.mx", f"{v}p.my", f"{q}_edges", v + "i", EDGE_TOLERANCE)
+        cond = f"({inside} OR {on_same})" if shared else inside
+        return (
+            f"aggregate({p}_oedges, 0D, ({v}acc, {v}s) -> {v}acc + aggregate({_pieces(v + 's', f'{q}_oedges', v + 't')}, 0D, "
+            f"({v}acc2, {v}p) -> {v}acc2 + CASE WHEN {cond} THEN "
+            f"({v}p.x1 - {ox}) * ({v}p.y2 - {oy}) - ({v}p.x2 - {ox}) * ({v}p.y1 - {oy}) ELSE 0D END))"
+        )
+
+    boxes = (
+        f"(greatest({a}_xmin, {b}_xmin) < least({a}_xmax, {b}_xmax) AND "
+        f"greatest({a}_ymin, {b}_ymin) < least({a}_ymax, {b}_ymax))"
+    )
+    rect = (
+        f"((least({a}_xmax, {b}_xmax) - greatest({a}_xmin, {b}_xmin)) * "
+        f"(least({a}_ymax, {b}_ymax) - greatest({a}_ymin, {b}_ymin)))"
+    )
+    general = f"(0.5D * ({inside_terms(a, b, 'oa', True)} + {inside_terms(b, a, 'ob', False)}))"
+    return f"(CASE WHEN NOT {boxes} THEN 0D WHEN {a}_is_rect AND {b}_is_rect THEN {rect} ELSE {general} END)"

@@ -200,3 +200,56 @@ def area_ratios(
         AREA_KEY, o.alias("outdoor_area"), h.alias("house_area"), c.alias("commercial_area"),
         person_area_ratio(o, c, h).alias("ratio"),
     )
+
+
+def partial_overlap_outdoors(prepared: DataFrame, areas_geo: DataFrame) -> DataFrame:
+    """Outdoor surface per area counting partial overlaps by their shared surface.
+
+    Unlike the outermost-feature sum, a feature straddling the area's border
+    adds the part of it inside the area, and two surviving features that
+    partly overlap each other have the overlap counted once (pairwise;
+    overlaps of three or more features are not corrected further). Features
+    nested inside another outdoor feature are dropped as before.
+
+    Columns: area_osm_id, features, partial_features, inside_area,
+    shared_area, outdoor_area (floor of inside_area - shared_area).
+    """
+    from exposcore.functions import geometry as geo
+
+    oedges = F.expr(geo.oriented_edges_sql())
+    shape = ["osm_id", "part", "way_area", *GEOMETRY, "oedges"]
+    p = prepared.withColumn("oedges", oedges)
+    area_rows = p.join(areas_geo.select("osm_id").distinct(), "osm_id", "left_semi").select(*shape)
+    cand = p.filter(tags.is_outdoor(False)).select(*shape)
+    differ = (F.col("i_osm_id") != F.col("c_osm_id")) & (F.col("i_way_area") != F.col("c_way_area"))
+    touching = spatial.polygons_overlapping(cand, area_rows).filter(differ).select(
+        F.col("c_osm_id").alias(AREA_KEY), F.col("i_osm_id").alias("osm_id"), F.col("i_part").alias("part"),
+        F.expr(geo.overlap_area_sql("i", "c")).alias("inside"),
+    )
+    belonging = materialize(
+        spatial.polygons_within(cand, area_rows).filter(differ).select(
+            F.col("c_osm_id").alias(AREA_KEY), *[F.col(f"i_{c}").alias(c) for c in shape]
+        ).dropDuplicates([AREA_KEY, "osm_id", "part"])
+    )
+    within = belonging.select(AREA_KEY, "osm_id").distinct().withColumn("_within", F.lit(True))
+    nested = nested_outdoor_pairs(belonging.drop("oedges"))
+    children = nested.filter(F.col("child_osm_id").isNotNull()).select(AREA_KEY, F.col("child_osm_id").alias("osm_id")).distinct()
+    per_feature = (
+        touching.groupBy(AREA_KEY, "osm_id").agg(F.sum("inside").alias("inside"))
+        .join(children, [AREA_KEY, "osm_id"], "left_anti")
+        .join(within, [AREA_KEY, "osm_id"], "left")
+    )
+    survivors = belonging.join(children, [AREA_KEY, "osm_id"], "left_anti")
+    shared = (
+        spatial.polygons_overlapping(survivors, survivors, same=[AREA_KEY])
+        .filter(F.col("i_osm_id") < F.col("c_osm_id"))
+        .select(AREA_KEY, F.expr(geo.overlap_area_sql("i", "c")).alias("shared"))
+        .groupBy(AREA_KEY).agg(F.sum("shared").alias("shared_area"))
+    )
+    totals = per_feature.groupBy(AREA_KEY).agg(
+        F.count(F.lit(1)).alias("features"),
+        F.count(F.when(F.col("_within").isNull(), True)).alias("partial_features"),
+        F.sum("inside").alias("inside_area"),
+    )
+    out = totals.join(shared, AREA_KEY, "left").withColumn("shared_area", F.coalesce(F.col("shared_area"), F.lit(0.0)))
+    return out.withColumn("outdoor_area", F.floor(F.col("inside_area") - F.col("shared_area")).cast("long"))

@@ -177,3 +177,16 @@ def area_depths(spark: SparkSession, src_dir: str) -> DataFrame:
     h = Hierarchy(spark, src_dir)
     direct = tables.materialize(hi.direct_parents(h.edges))
     return hi.depths(h.discovered, direct, h.edges)
+
+
+def partial_overlap_outdoor_area(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Outdoor surface per small area with partial overlaps counted by their
+    shared surface (features straddling the border add their inside part;
+    overlapping features share their overlap once)."""
+    prepared = _prepared(spark, src_dir)
+    small = _small(spark, src_dir)
+    geo = lu.area_geometries(prepared, small)
+    per_area = lu.partial_overlap_outdoors(prepared, geo)
+    j = small.join(per_area, AREA_KEY, "left")
+    types = {"features": "long", "partial_features": "long", "inside_area": "double", "shared_area": "double", "outdoor_area": "long"}
+    return j.select("neighbourhood_id", *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in types.items()])

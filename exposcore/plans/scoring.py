@@ -146,3 +146,31 @@ def stay_scores_weighted_hundredths(reports: DataFrame) -> DataFrame:
     """Per-stay weight in hundredths, for reuse by other jobs."""
     s = st.stays(reports)
     return s.withColumn("weight_h", scoring.weight_hundredths(F.col("reports")))
+
+
+def home_area_exclusion(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Documented daily scores without the stays users make in their own
+    home area (detected per week from night-time reports)."""
+    from exposcore.operators import context
+
+    reports = tables.read_reports(spark, src_dir)
+    away = context.stays_away_from_home(reports, daily=True)
+    totals = (
+        away.select(AREA, "date", scoring.weight_hundredths(F.col("reports")).alias("weight_h"))
+        .groupBy(AREA, "date")
+        .agg(F.sum("weight_h").alias("total_h"))
+    )
+    scored = sc.attach_ratio(totals, tables.read_neighbourhoods(spark, src_dir))
+    score = scoring.cap(scoring.score_from_hundredths(F.col("total_h"), F.col("ratio")))
+    return scored.select(AREA, "date", score.alias("score"))
+
+
+def context_adjusted_scores(spark: SparkSession, src_dir: str, conditions: DataFrame | None = None) -> DataFrame:
+    """Documented daily scores with each stay weighted by when it started
+    (weekday rush hours count more, nights less) and, when given, by
+    per-area hourly conditions such as traffic or weather."""
+    from exposcore.operators import context
+
+    reports = tables.read_reports(spark, src_dir)
+    s = st.stays(reports, daily=True)
+    return context.adjusted_daily_scores(s, tables.read_neighbourhoods(spark, src_dir), conditions)

@@ -154,3 +154,15 @@ def test_snapshots_keep_the_previous_one(spark, tmp_path):
     # A stopped write leaves a folder without a commit marker; it is never read.
     os.makedirs(os.path.join(folder, "snapshot-99999999T999999999999-stopped"))
     assert [r[0] for r in tables.read_snapshot(spark, folder).collect()] == [2]
+
+
+def test_partial_overlaps_counted_by_shared_surface(spark, tmp_path):
+    outdoors = OUTDOORS + [polygon(208, box(90, 10, 110, 20), leisure="park")]
+    src = _land(spark, tmp_path, outdoors=outdoors)
+    r = areas.partial_overlap_outdoor_area(spark, src).collect()[0]
+    # 201 (1600), 203 (400), 205 (100), 206 (100) inside; 208 straddles: 10 x 10 inside.
+    assert r["features"] == 5 and r["partial_features"] == 1
+    assert r["inside_area"] == pytest.approx(2300.0)
+    # 201 and 203 share 10 x 10; 205 and 206 are copies sharing 100.
+    assert r["shared_area"] == pytest.approx(200.0)
+    assert r["outdoor_area"] == 2100
