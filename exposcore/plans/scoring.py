@@ -174,3 +174,10 @@ def context_adjusted_scores(spark: SparkSession, src_dir: str, conditions: DataF
     reports = tables.read_reports(spark, src_dir)
     s = st.stays(reports, daily=True)
     return context.adjusted_daily_scores(s, tables.read_neighbourhoods(spark, src_dir), conditions)
+
+
+def user_homes(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Each user's home area per week: the area of most night-time reports."""
+    from exposcore.operators import context
+
+    return context.homes(tables.read_reports(spark, src_dir))
