@@ -108,8 +108,11 @@ def outdoor_area(spark: SparkSession, src_dir: str) -> DataFrame:
     )
 
 
-def ratios_by_area(spark: SparkSession, src_dir: str, area_ids: DataFrame, documented: bool = False) -> DataFrame:
-    return lu.area_ratios(area_ids, _prepared(spark, src_dir), tables.read_osm_points(spark, src_dir), documented)
+def ratios_by_area(
+    spark: SparkSession, src_dir: str, area_ids: DataFrame, documented: bool = False, prepared: DataFrame | None = None
+) -> DataFrame:
+    prepared = prepared if prepared is not None else _prepared(spark, src_dir)
+    return lu.area_ratios(area_ids, prepared, tables.read_osm_points(spark, src_dir), documented)
 
 
 def area_ratios(spark: SparkSession, src_dir: str, documented: bool = False) -> DataFrame:

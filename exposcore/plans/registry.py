@@ -39,7 +39,7 @@ def refreshed_registry(
     # Ratios of the small areas, old and new, computed once per map id.
     small_old = reg.filter((F.col("is_big") == F.lit(False)) & F.col("_osm").isNotNull()).select(F.col("_osm").alias(AREA_KEY))
     small_new = new.filter(F.col("is_big") == F.lit(False)).select(F.col("osm_id").alias(AREA_KEY))
-    ratios = areas.ratios_by_area(spark, src_dir, small_old.unionByName(small_new), documented).select(
+    ratios = areas.ratios_by_area(spark, src_dir, small_old.unionByName(small_new), documented, h.prepared).select(
         F.col(AREA_KEY).alias("_osm"), F.col("ratio").alias("_new_ratio")
     )
 
