@@ -1,6 +1,6 @@
 """Refreshing the area registry, its links and the score log.
 
-``refresh_registry`` flags areas with children, recomputes the ratio of
+``Refresh`` flags areas with children, recomputes the ratio of
 every small area, registers each newly discovered division once and
 stores parent-to-descendant links. Both tables are written as new
 snapshots, never in place, and the job's later steps read the committed
