@@ -10,6 +10,6 @@ g AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY pos ROWS UNBOUNDED P
 stays AS (
   SELECT user_id, any_value(neighbourhood_id) AS neighbourhood_id, count(*) AS reports
   FROM g WHERE neighbourhood_id IS NOT NULL GROUP BY user_id, run_id HAVING count(*) >= 3)
-SELECT user_id, count(*) AS stays, sum(reports) AS stay_reports, count(DISTINCT neighbourhood_id) AS areas,
+SELECT user_id, count(*) AS stays, CAST(sum(reports) AS BIGINT) AS stay_reports, count(DISTINCT neighbourhood_id) AS areas,
        max(reports) AS longest
 FROM stays WHERE user_id IS NOT NULL GROUP BY user_id
