@@ -1,7 +1,7 @@
 """Map tag rules.
 
 Tag matching is exact and case-sensitive: ``Park`` or ``house `` do not
-match. The outdoor lists come in two forms. The *reference* form keeps the
+match. The outdoor lists come in two forms. The *applied* form keeps the
 lists as the scoring system has always applied them, misspellings
 included (``picinc``, ``orcahrd``, ``resevoir``), with ``allotments``
 never matching and ``landuse`` also matching any value that starts with
@@ -26,7 +26,7 @@ RESIDENTIAL_BUILDINGS = [
 # Tags of a map point that make it a point of interest (any value, even empty).
 POI_KEYS = ["amenity", "shop", "leisure", "office", "tourism", "sport", "religion", "historic"]
 
-# Outdoor leisure values, reference form (with its misspelling "picinc").
+# Outdoor leisure values, applied form (with its misspelling "picinc").
 OUTDOOR_LEISURE = [
     "park", "beach_resort", "dog_park", "fishing", "garden", "marina", "golf_course",
     "miniature_golf", "nature_reserve", "outdoor_seating", "pitch", "playground", "resort",
@@ -37,7 +37,7 @@ OUTDOOR_LEISURE = [
 OUTDOOR_AREA = ["yes"]
 OUTDOOR_PLACE = ["farm", "square"]
 OUTDOOR_TOURISM = ["camp_pitch", "camp_site", "caravan_site", "picnic_site", "theme_park", "zoo"]
-# Outdoor landuse values, reference form (with "orcahrd" and "resevoir").
+# Outdoor landuse values, applied form (with "orcahrd" and "resevoir").
 OUTDOOR_LANDUSE = [
     "farmland", "farmyard", "flowerbed", "forest", "meadow", "orcahrd", "vineyard", "aquaculture",
     "basin", "resevoir", "salt_pond", "grass", "plant_nursery", "recreation_ground", "religious",

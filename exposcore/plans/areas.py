@@ -126,7 +126,9 @@ def area_ratios_documented(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def outdoor_candidates(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Every polygon row matching either outdoor rule set, with which it matches."""
+    """Every polygon row matching either outdoor rule set: ``reference`` is
+    true when it matches the rules as applied, ``documented`` when it
+    matches the corrected ones."""
     p = tables.read_osm_polygons(spark, src_dir).dropDuplicates(["osm_id", "part"])
     ref, doc = tags.is_outdoor(False), tags.is_outdoor(True)
     return p.select("osm_id", "part", ref.alias("reference"), doc.alias("documented")).filter(

@@ -52,7 +52,7 @@ def _ratio_row(spark, src, documented):
     return r[0]
 
 
-def test_reference_ratio(spark, tmp_path):
+def test_applied_ratio(spark, tmp_path):
     r = _ratio_row(spark, _land(spark, tmp_path), False)
     assert (r["outdoor_area"], r["house_area"], r["commercial_area"]) == (2200, 1200, 1500)
     assert r["ratio"] == pytest.approx(1835 / 4900)
