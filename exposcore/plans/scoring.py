@@ -181,3 +181,15 @@ def user_homes(spark: SparkSession, src_dir: str) -> DataFrame:
     from exposcore.operators import context
 
     return context.homes(tables.read_reports(spark, src_dir))
+
+
+def area_exposure_minutes(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per area and day: minutes users spent in stays (first to last report
+    of each stay), stays, and distinct users (the null user counts as one)."""
+    s = st.stays(tables.read_reports(spark, src_dir), daily=True)
+    minutes = F.expr("timestampdiff(MICROSECOND, start_ts, end_ts)").cast("double") / F.lit(60e6)
+    return s.groupBy(AREA, "date").agg(
+        F.sum(minutes).alias("stay_minutes"),
+        F.count(F.lit(1)).alias("stays"),
+        F.count_distinct(F.struct("user_id")).alias("users"),
+    )
