@@ -140,13 +140,19 @@ def outdoor_in_areas(prepared: DataFrame, areas_geo: DataFrame, documented: bool
 def nested_outdoor_pairs(belonging: DataFrame) -> DataFrame:
     """(area_osm_id, parent_osm_id, child_osm_id): the child has a row within a
     row of the parent, with different map ids and stored surfaces. A candidate
-    containing nothing gets one row with a null child."""
+    row containing nothing gives one row with a null child (so a map id whose
+    parts differ can have both kinds of rows)."""
     pairs = spatial.polygons_within(belonging, belonging, same=[AREA_KEY]).filter(
         (F.col("i_osm_id") != F.col("c_osm_id")) & (F.col("i_way_area") != F.col("c_way_area"))
     )
     edges = pairs.select(AREA_KEY, F.col("c_osm_id").alias("parent_osm_id"), F.col("i_osm_id").alias("child_osm_id")).distinct()
-    parents = belonging.select(AREA_KEY, F.col("osm_id").alias("parent_osm_id")).distinct()
-    lonely = parents.join(edges.select(AREA_KEY, "parent_osm_id"), [AREA_KEY, "parent_osm_id"], "left_anti")
+    containing = pairs.select(AREA_KEY, F.col("c_osm_id").alias("osm_id"), F.col("c_part").alias("part")).distinct()
+    lonely = (
+        belonging.select(AREA_KEY, "osm_id", "part")
+        .join(containing, [AREA_KEY, "osm_id", "part"], "left_anti")
+        .select(AREA_KEY, F.col("osm_id").alias("parent_osm_id"))
+        .distinct()
+    )
     return edges.unionByName(lonely.withColumn("child_osm_id", F.lit(None).cast("long")))
 
 
