@@ -105,3 +105,41 @@ def test_classify_and_indoor_areas(spark, world):
     assert got == want
     got_indoor = {r[0]: tuple(r[1:]) for r in areas.indoor_areas(spark, src).collect()}
     assert got_indoor == want_indoor
+
+
+def test_hierarchy_and_flags(spark, world):
+    src, w = world
+    div = [p for p in w.polys if p["place"] in tags.ADMIN_PLACES or p["boundary"] in tags.ADMIN_BOUNDARIES]
+    seeds = set()
+    for r in tables.read_neighbourhoods(spark, src).collect():
+        try:
+            seeds.add(int(r["osm_id"].strip()))
+        except (AttributeError, ValueError):
+            pass
+
+    def children(osm):
+        out = set()
+        for pr in w.area_rows(osm):
+            for d in div:
+                if d["osm_id"] != pr["osm_id"] and d["way_area"] != pr["way_area"] and w.within(d, pr):
+                    out.add(d["osm_id"])
+        return out
+
+    found, frontier, edges = set(seeds), set(seeds), set()
+    while frontier:
+        nxt = set()
+        for p in frontier:
+            for c in children(p):
+                edges.add((p, c))
+                if c not in found:
+                    nxt.add(c)
+        found |= nxt
+        frontier = nxt
+    assert {tuple(r) for r in areas.area_hierarchy(spark, src).collect()} == edges
+    parents = {p for p, _ in edges}
+    big = {}
+    for d in div:
+        big[d["osm_id"]] = big.get(d["osm_id"], True) and d["place"] is None
+    want = {o: (o in parents, big.get(o)) for o in found}
+    got = {r["osm_id"]: (r["has_children"], r["is_big"]) for r in areas.area_has_children(spark, src).collect()}
+    assert got == want
