@@ -6,18 +6,28 @@ greatest time seen so far. ``Window.partitionBy(user)`` would put every
 report of a user into one task, and one phone (or the null user, which
 counts as one user) may send a large share of all rows.
 
-``Sequence`` therefore range-partitions the rows on (group keys, order
-keys). Spark samples the data to choose the split points, so a hot group
-is cut into several contiguous *blocks*, each in its own task. Window
-functions run inside each block; the only values that cross a block
-border are those of the first and last rows of each block, which a small
-per-block summary carries to the neighbouring blocks. The summary is
-joined back on (block, group), which matches the partitioning of the block
-data, so the big side is not shuffled again.
+``Sequence`` first counts the rows of every group, with map-side
+combining, so only one small row per group is shuffled. A group with more
+than ``rows_per_block`` rows is *heavy*: its rows are cut into contiguous
+blocks by ranges of the first order column (time), sized from the group's
+own minimum, maximum and count. Other groups form one block each. The block
+number is computed before the only shuffle of the rows, the one that
+clusters them by (block, group) for the window functions.
+
+Window functions then run inside each block. For heavy groups, the only
+values that cross a block border are those of the first and last rows of
+each block, which a small per-block summary carries to the neighbouring
+blocks. The summary is joined back on (block, group), which matches the
+partitioning of the block data, so the big side is not shuffled again.
+When no group is heavy, that step is skipped.
 
 Rows that repeat an id (export overlaps) have identical sort keys, land in
 the same block next to each other, and are dropped there without a
 separate dedupe shuffle.
+
+Rows with a null first order value form one block per heavy group, and
+rows sharing one value of the first order column are never split; both are
+bounded by how fast one phone can report.
 """
 
 from __future__ import annotations
@@ -26,6 +36,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLK = "_blk"
 GK = "_gk"
@@ -33,12 +44,30 @@ RN = "_rn"
 CNT = "_cnt"
 POS = "_pos"
 
+# Rows per block of a heavy group (settable with exposcore.sequence.rowsPerBlock).
+ROWS_PER_BLOCK = 2_000_000
+# Heavy groups are broadcast to the rows only up to this many; beyond it
+# they are joined by a shuffle.
+HEAVY_BROADCAST_LIMIT = 1_000_000
+
 
 def _order_exprs(order: list[str]) -> list[Column]:
     # Ascending, nulls first: null timestamps sort before all others.
     return [F.col(c).asc_nulls_first() for c in order]
 
 
+def _position(df: DataFrame, col: str) -> Column:
+    """A double that never decreases along ``col``'s order (no time zone involved)."""
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{col}`)").cast("double")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(F.col(col)).cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.datediff(F.col(col), F.lit("1970-01-01").cast("date")).cast("double")
+    return F.col(col).cast("double")
+
+
 class Sequence:
     """Rows of each group of ``keys`` in the total order ``order``.
 
@@ -47,15 +76,44 @@ class Sequence:
     given, rows repeating that column's value are kept once.
     """
 
-    def __init__(self, df: DataFrame, keys: list[str], order: list[str], dedupe_on: str | None = None):
+    def __init__(
+        self,
+        df: DataFrame,
+        keys: list[str],
+        order: list[str],
+        dedupe_on: str | None = None,
+        rows_per_block: int | None = None,
+    ):
         self.keys = list(keys)
         self.order = list(order)
-        parts = [F.col(k).asc_nulls_first() for k in self.keys] + _order_exprs(self.order)
-        blocked = (
-            df.repartitionByRange(*parts)
-            .withColumn(BLK, F.spark_partition_id())
-            .withColumn(GK, F.struct(*[F.col(k) for k in self.keys]))
+        spark = df.sparkSession
+        if rows_per_block is None:
+            rows_per_block = int(spark.conf.get("exposcore.sequence.rowsPerBlock", str(ROWS_PER_BLOCK)))
+        base = df.withColumn(GK, F.struct(*[F.col(k) for k in self.keys])).withColumn("_p", _position(df, self.order[0]))
+        stats = base.groupBy(GK).agg(
+            F.count(F.lit(1)).alias("_n"), F.min("_p").alias("_lo"), F.max("_p").alias("_hi")
         )
+        heavy = stats.filter(F.col("_n") > rows_per_block).select(
+            GK,
+            "_lo",
+            F.greatest(
+                (F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / F.lit(rows_per_block)), F.lit(1e-9)
+            ).alias("_width"),
+        )
+        n_heavy = heavy.count()
+        self.single_block = n_heavy == 0
+        if self.single_block:
+            blocked = base.withColumn(BLK, F.lit(0).cast("long"))
+        else:
+            side = F.broadcast(heavy) if n_heavy <= HEAVY_BROADCAST_LIMIT else heavy
+            blocked = base.join(side, GK, "left").withColumn(
+                BLK,
+                F.when(F.col("_lo").isNull(), F.lit(0))
+                .when(F.col("_p").isNull(), F.lit(-1))
+                .otherwise(F.floor((F.col("_p") - F.col("_lo")) / F.col("_width")))
+                .cast("long"),
+            ).drop("_lo", "_width")
+        blocked = blocked.drop("_p")
         self.w = Window.partitionBy(BLK, GK).orderBy(*_order_exprs(self.order))
         self.w_all = Window.partitionBy(BLK, GK)
         self.w_blocks = Window.partitionBy(GK).orderBy(BLK)
@@ -109,9 +167,21 @@ class Sequence:
                     .otherwise(F.lead(f"_h1_{c}", 2).over(wb))
                     .alias(f"_n2_{c}")
                 )
+        rn, cnt = F.col(RN), F.col(CNT)
+        if self.single_block:
+            # Every group is one block: the window values are final.
+            out = []
+            for c in cols:
+                out.append(F.col(f"_lag1_{c}").alias(f"prev1_{c}"))
+                out.append(F.col(f"_lead1_{c}").alias(f"next1_{c}"))
+                if depth == 2:
+                    out.append(F.col(f"_lag2_{c}").alias(f"prev2_{c}"))
+                    out.append(F.col(f"_lead2_{c}").alias(f"next2_{c}"))
+            keep = [c for c in self.df.columns if c != POS]
+            self.df = loc.select(*keep, rn.cast("long").alias(POS), *out)
+            return self
         halo = summ.select(BLK, GK, *halo_cols)
         j = self._summary_join(loc, halo)
-        rn, cnt = F.col(RN), F.col(CNT)
         out = []
         for c in cols:
             out.append(F.when(rn == 1, F.col(f"_p1_{c}")).otherwise(F.col(f"_lag1_{c}")).alias(f"prev1_{c}"))
@@ -141,6 +211,10 @@ class Sequence:
         w = self.w
         frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
         loc = self.df.withColumn("_v", value).withColumn("_local", agg("_v").over(frame))
+        if self.single_block:
+            local = F.coalesce(F.col("_local"), F.lit(0)) if how == "sum" else F.col("_local")
+            self.df = loc.withColumn(name, local).drop("_v", "_local")
+            return self
         summ = loc.groupBy(BLK, GK).agg(agg("_v").alias("_btotal"))
         before = summ.select(
             BLK, GK, agg("_btotal").over(self.w_blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_before")

@@ -88,8 +88,8 @@ def test_hot_user_split_across_blocks_matches_plain_windows(spark):
             rid += 1
     prev = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "23")
-    # Keep the small range partitions apart, as they would be at scale.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Blocks of 200 rows make users 1 and null heavy, as much larger groups would be.
+    spark.conf.set("exposcore.sequence.rowsPerBlock", "200")
     try:
         reports = spark.createDataFrame(rows, schemas.REPORTS).repartition(7)
         got = {r["id"]: tuple(r)[4:] for r in st.report_neighbours(reports).collect()}
@@ -114,6 +114,15 @@ def test_hot_user_split_across_blocks_matches_plain_windows(spark):
             return tuple((x is None, x or 0) for x in t)
 
         assert sorted(map(tuple, runs.collect()), key=key) == sorted(map(tuple, plain_runs.collect()), key=key)
+
+        from exposcore.operators.sequences import Sequence
+
+        timed = reports.filter(F.col("ts").isNotNull()).select("id", "user_id", "ts")
+        seq = Sequence(timed, ["user_id"], ["id"], dedupe_on="id").with_running("seen", F.col("ts"), "max", include_current=False)
+        got_max = {r["id"]: r["seen"] for r in seq.result().collect()}
+        by_id = Window.partitionBy("user_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+        plain_max = timed.dropDuplicates(["id"]).select("id", F.max("ts").over(by_id).alias("seen"))
+        assert got_max == {r["id"]: r["seen"] for r in plain_max.collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", prev)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
