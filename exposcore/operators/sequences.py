@@ -114,8 +114,14 @@ class Sequence:
                 .cast("long"),
             ).drop("_lo", "_width")
         blocked = blocked.drop("_p")
-        self.w = Window.partitionBy(BLK, GK).orderBy(*_order_exprs(self.order))
-        self.w_all = Window.partitionBy(BLK, GK)
+        if self.single_block:
+            # Partitioning on the plain keys lets later groupings by (keys, ...)
+            # reuse it without another exchange.
+            parts = [F.col(k) for k in self.keys]
+        else:
+            parts = [F.col(BLK), F.col(GK)]
+        self.w = Window.partitionBy(*parts).orderBy(*_order_exprs(self.order))
+        self.w_all = Window.partitionBy(*parts)
         self.w_blocks = Window.partitionBy(GK).orderBy(BLK)
         if dedupe_on is not None:
             blocked = (
