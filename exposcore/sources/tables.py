@@ -160,3 +160,33 @@ def materialize(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    table: str | None = None,
+    id_column: str = "id",
+    bounds: tuple[int, int] | None = None,
+    partitions: int = 64,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read one input table from a database over JDBC, split on ``id_column``
+    into ``partitions`` parallel range reads, and cast to the declared schema.
+
+    ``bounds`` (lowest, highest id) spreads the reads; without it the table
+    is read by a single connection. The JDBC driver must be on the classpath.
+    """
+    props = dict(properties or {})
+    source = table or name
+    if bounds is None:
+        df = spark.read.jdbc(url, source, properties=props)
+    else:
+        lo, hi = bounds
+        df = spark.read.jdbc(
+            url, source, column=id_column, lowerBound=lo, upperBound=hi + 1, numPartitions=partitions, properties=props
+        )
+    schema = schemas.TABLES[name]
+    lowered = {c.lower(): c for c in df.columns}
+    return df.select(*[df[lowered[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema.fields])
