@@ -31,6 +31,7 @@ from exposcore.operators import scores as sc
 from exposcore.operators import stays as st
 from exposcore.plans.ingest import CLEAN_REPORTS, split_reports
 from exposcore.sources import schemas, tables
+from exposcore.sources.tables import materialize
 
 AREA = "neighbourhood_id"
 # Buckets of users for the stores keyed by user.
@@ -237,40 +238,52 @@ LATEST = T.StructType(
 class LiveCountsStream(ReportStreamJob):
     """Each user's latest report (greatest ts, then id), and per area the
     number of users whose latest report is there. After every batch the
-    counts are written into a new registry snapshot."""
+    counts are written into a new registry snapshot.
+
+    The state is one row per user, kept in a table partitioned by user
+    bucket. A batch's per-user latest rows are merged into the buckets it
+    touches by taking the greater of old and new; taking a maximum twice
+    changes nothing, so a replayed batch is harmless."""
 
     name = "live-counts"
-    store_key = "bucket"
-    store_schema = LATEST
 
     def __init__(self, spark, source_dir, out_dir, registry: DataFrame, files_per_trigger=1):
         super().__init__(spark, source_dir, out_dir, files_per_trigger)
         self.registry = registry
         self.registry_dir = os.path.join(out_dir, "neighbourhoods")
+        self.latest_dir = os.path.join(out_dir, "user_latest")
 
     @staticmethod
     def latest(rows: DataFrame) -> DataFrame:
         m = rows.groupBy("user_id").agg(F.max(F.struct("ts", "id", AREA)).alias("m"))
         return m.select("user_id", "m.ts", "m.id", f"m.{AREA}").withColumn("bucket", user_bucket())
 
-    def to_store(self, batch: DataFrame) -> DataFrame:
-        return self.latest(batch.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()))
-
-    def update(self, stored: DataFrame, keys: list) -> None:
-        # The store holds candidate latest rows; keep one per user per bucket.
-        merged = self.latest(stored.drop("bucket"))
-        tables.overwrite_partitions(merged, os.path.join(self.out_dir, "user_latest"), ["bucket"])
-        counts = self.counts()
-        snapshot = (
-            self.registry.drop("live_count")
-            .join(counts.withColumnRenamed(AREA, "id"), "id", "left")
-            .withColumn("live_count", F.coalesce(F.col("live_count"), F.lit(0)).cast("int"))
-            .select(*schemas.NEIGHBOURHOODS.fieldNames())
-        )
-        tables.write_snapshot(snapshot, self.registry_dir)
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.latest(batch.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())).persist()
+        try:
+            buckets = _values(rows, "bucket")
+            if not buckets:
+                return
+            merged = rows
+            if _exists(self.spark, self.latest_dir):
+                old = self.spark.read.schema(LATEST).parquet(self.latest_dir).filter(F.col("bucket").isin(buckets))
+                merged = old.unionByName(rows)
+            # Read before replacing: materialise the merged buckets first.
+            merged = materialize(self.latest(merged.drop("bucket")))
+            tables.overwrite_partitions(merged, self.latest_dir, ["bucket"])
+            counts = self.counts()
+            snapshot = (
+                self.registry.drop("live_count")
+                .join(counts.withColumnRenamed(AREA, "id"), "id", "left")
+                .withColumn("live_count", F.coalesce(F.col("live_count"), F.lit(0)).cast("int"))
+                .select(*schemas.NEIGHBOURHOODS.fieldNames())
+            )
+            tables.write_snapshot(snapshot, self.registry_dir)
+        finally:
+            rows.unpersist()
 
     def counts(self) -> DataFrame:
-        latest = self.spark.read.schema(LATEST).parquet(os.path.join(self.out_dir, "user_latest"))
+        latest = self.spark.read.schema(LATEST).parquet(self.latest_dir)
         return (
             latest.filter(F.col(AREA).isNotNull())
             .groupBy(AREA)
