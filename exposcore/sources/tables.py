@@ -148,18 +148,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     Used for intermediate tables that several later steps read (prepared
-    polygons, features per area), so they are neither recomputed per use
-    nor lost with an executor. The rows are cached while the checkpoint is
-    written, so they are computed once rather than once per job."""
-    shared_dir(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    polygons, features per area, each step of a graph walk): they are
+    computed once, survive the loss of an executor, and the plans of later
+    steps start from a file scan, whose splits follow the data's size
+    rather than the shuffle partition count."""
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "exposcore", "intermediate", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_jdbc_table(
