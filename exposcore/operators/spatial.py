@@ -33,7 +33,15 @@ MAX_LEVEL = 50
 def prepare_polygons(polygons: DataFrame) -> DataFrame:
     """Keep one row per (osm_id, part) with valid rings, and add the derived
     geometry columns: box, edges, rectangle flag, hole points, interior point."""
-    p = polygons.dropDuplicates(["osm_id", "part"]).filter(F.expr(geo.ring_valid_sql()))
+    # The geometry columns cost CPU, not bytes: spread the rows over every
+    # core (the deduplication reuses this partitioning) instead of letting
+    # size-based coalescing put a small table into one task.
+    cores = polygons.sparkSession.sparkContext.defaultParallelism
+    p = (
+        polygons.repartition(cores, "osm_id", "part")
+        .dropDuplicates(["osm_id", "part"])
+        .filter(F.expr(geo.ring_valid_sql()))
+    )
     for name, col in geo.prepared_columns().items():
         p = p.withColumn(name, col)
     p = p.withColumn("is_rect", F.expr(geo.rect_flag_sql()))
