@@ -1,4 +1,5 @@
-"""Small hand-made tables for tests."""
+"""Small hand-made tables for tests. All rows are made up for the tests:
+ids, users, places and times are invented."""
 
 from __future__ import annotations
 
