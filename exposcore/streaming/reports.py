@@ -9,8 +9,8 @@ a stream with the declared schema and handles each micro-batch in
    bounds what a late row can change (its calendar date, or a bucket of
    users);
 2. the store partitions the batch touched are read back and the result for
-   exactly those partitions is recomputed with the batch operators of this
-   library;
+   those partitions (for the stays table: for the users of the batch) is
+   recomputed with the batch operators of this library;
 3. those result partitions are replaced (dynamic partition overwrite).
 
 A replayed batch (after a stop between writing and committing) appends
@@ -91,14 +91,16 @@ class ReportStreamJob:
             keys = _values(rows, self.store_key)
             tables.append_partitioned(rows, self.store, [self.store_key])
             stored = self.spark.read.schema(self.store_schema).parquet(self.store)
-            self.update(stored.filter(F.col(self.store_key).isin(keys)), keys)
+            self.update(stored.filter(F.col(self.store_key).isin(keys)), keys, rows)
         finally:
             rows.unpersist()
 
     def to_store(self, batch: DataFrame) -> DataFrame:
         return batch.filter(F.col("ts").isNotNull()).withColumn("date", F.to_date("ts"))
 
-    def update(self, stored: DataFrame, keys: list) -> None:
+    def update(self, stored: DataFrame, keys: list, batch: DataFrame) -> None:
+        """Recompute the results of the store partitions ``keys``; ``batch``
+        holds the rows that just arrived."""
         raise NotImplementedError
 
 
@@ -146,7 +148,7 @@ class DailyScoresStream(ReportStreamJob):
         self.registry = registry
         self.log_dir = os.path.join(out_dir, "daily_score_log")
 
-    def update(self, stored: DataFrame, keys: list) -> None:
+    def update(self, stored: DataFrame, keys: list, batch: DataFrame) -> None:
         scores = sc.per_stay_scores(stored.drop("date"), self.registry, daily=True)
         tables.overwrite_partitions(scores.select(AREA, "score", "date"), self.log_dir, ["date"])
 
@@ -178,7 +180,7 @@ class HourlyPresenceStream(ReportStreamJob):
         located = batch.filter(F.col("user_id").isNotNull() & F.col(AREA).isNotNull())
         return super().to_store(located)
 
-    def update(self, stored: DataFrame, keys: list) -> None:
+    def update(self, stored: DataFrame, keys: list, batch: DataFrame) -> None:
         hourly = stored.groupBy(AREA, F.date_trunc("hour", "ts").alias("hour_start")).agg(
             F.count_distinct("user_id").alias("users"), F.count_distinct("id").alias("reports")
         )
@@ -202,8 +204,10 @@ STAYS = T.StructType(
 
 
 class StaysStream(ReportStreamJob):
-    """The stays table over all history, revised per bucket of users when late
-    reports split or join stays."""
+    """The stays table over all history. Stays of the users a batch brings
+    reports from are recomputed from all their stored reports, so late
+    reports that split or join stays revise them; other users' stays in the
+    same buckets are kept as stored."""
 
     name = "stays"
     store_key = "bucket"
@@ -216,9 +220,18 @@ class StaysStream(ReportStreamJob):
     def to_store(self, batch: DataFrame) -> DataFrame:
         return batch.withColumn("bucket", user_bucket())
 
-    def update(self, stored: DataFrame, keys: list) -> None:
-        s = st.stays(stored.drop("bucket")).withColumn("bucket", user_bucket())
-        tables.overwrite_partitions(s, self.table, ["bucket"])
+    def update(self, stored: DataFrame, keys: list, batch: DataFrame) -> None:
+        # Only users with new reports can have changed stays: recompute theirs
+        # from all their stored reports, keep everyone else's as stored.
+        users = batch.select(F.struct("user_id").alias("_u")).distinct()
+        theirs = stored.withColumn("_u", F.struct("user_id")).join(users, "_u", "left_semi").drop("_u", "bucket")
+        fresh = st.stays(theirs).withColumn("bucket", user_bucket())
+        if _exists(self.spark, self.table):
+            old = self.spark.read.schema(STAYS).parquet(self.table).filter(F.col("bucket").isin(keys))
+            kept = old.withColumn("_u", F.struct("user_id")).join(users, "_u", "left_anti").drop("_u")
+            fresh = fresh.unionByName(kept)
+        # Read before replacing: the old partitions are rewritten below.
+        tables.overwrite_partitions(materialize(fresh), self.table, ["bucket"])
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(STAYS).parquet(self.table).drop("bucket")
