@@ -149,11 +149,18 @@ class DailyScoresStream(ReportStreamJob):
         self.log_dir = os.path.join(out_dir, "daily_score_log")
 
     def update(self, stored: DataFrame, keys: list, batch: DataFrame) -> None:
-        scores = sc.per_stay_scores(stored.drop("date"), self.registry, daily=True)
-        tables.overwrite_partitions(scores.select(AREA, "score", "date"), self.log_dir, ["date"])
+        scores = materialize(sc.per_stay_scores(stored.drop("date"), self.registry, daily=True).select(AREA, "score", "date"))
+        # A touched day can lose all its stays (a late report splits them);
+        # a row without an area marks it, so its partition is still replaced.
+        emptied = sorted(set(keys) - set(_values(scores, "date")))
+        if emptied:
+            marks = self.spark.createDataFrame([(None, None, d) for d in emptied], schemas.SCORE_LOG)
+            scores = scores.unionByName(marks)
+        tables.overwrite_partitions(scores, self.log_dir, ["date"])
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(schemas.SCORE_LOG).parquet(self.log_dir).select(AREA, "date", "score")
+        log = self.spark.read.schema(schemas.SCORE_LOG).parquet(self.log_dir)
+        return log.filter(F.col(AREA).isNotNull()).select(AREA, "date", "score")
 
 
 PRESENCE = T.StructType(

@@ -54,6 +54,17 @@ def test_daily_scores_stream_with_restart_and_replay(spark, tmp_path):
     assert sorted(map(tuple, job.result().collect())) == want
 
 
+def test_day_that_loses_all_stays_is_emptied(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    registry = spark.createDataFrame(REGISTRY, schemas.NEIGHBOURHOODS)
+    first = [(1, None, None, 1, 10, _at(0)), (2, None, None, 1, 10, _at(15)), (3, None, None, 1, 10, _at(45))]
+    late = [(4, None, None, 1, 30, _at(30))]
+    for batch in (first, late):
+        _land(spark, landing, batch)
+        rs.DailyScoresStream(spark, landing, out, registry).run()
+    assert rs.DailyScoresStream(spark, landing, out, registry).result().count() == 0
+
+
 def test_ingest_stream_keeps_each_id_once(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     for batch in BATCHES:
