@@ -46,3 +46,21 @@ def test_refresh_matches_its_parts(spark, sf001, tmp_path):
     kept = {(x["parent_id"], x["child_id"]) for x in tables.read_area_links(spark, sf001).collect()
             if x["parent_id"] not in new or new[x["parent_id"]]["osm_id"] is None}
     assert {tuple(x) for x in r.links.collect()} == want_links | kept
+
+
+def test_scheduled_run_scores_with_refreshed_ratios_and_appends(spark, sf001, tmp_path):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from exposcore.operators import scores as sc
+
+    out = str(tmp_path / "run")
+    rows = registry.run_analysis(spark, sf001, run_date="2026-03-16", out_dir=out)
+    got = sorted(map(tuple, rows.select("neighbourhood_id", "score", "date").collect()), key=str)
+    refreshed = tables.read_snapshot(spark, f"{out}/neighbourhoods")
+    want = sc.pooled_scores(tables.read_reports(spark, sf001), refreshed).withColumn("date", F.lit(datetime.date(2026, 3, 16)))
+    assert got == sorted(map(tuple, want.select("neighbourhood_id", "score", "date").collect()), key=str)
+    registry.run_analysis(spark, sf001, run_date="2026-03-16", out_dir=out)
+    log = spark.read.parquet(f"{out}/score_log")
+    assert log.count() == 2 * len(got)
