@@ -64,3 +64,25 @@ def test_scheduled_run_scores_with_refreshed_ratios_and_appends(spark, sf001, tm
     registry.run_analysis(spark, sf001, run_date="2026-03-16", out_dir=out)
     log = spark.read.parquet(f"{out}/score_log")
     assert log.count() == 2 * len(got)
+
+
+def test_score_log_day_replaces_only_that_day(spark, sf001, tmp_path):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from exposcore.plans import scoring
+
+    log = str(tmp_path / "log")
+    daily = scoring.daily_scores_documented(spark, sf001)
+    other = daily.filter(F.col("date") == F.lit(datetime.date(2026, 3, 11)))
+    scoring.write_daily_score_log(other, log)
+    # A stale row for the day to be written, which the write must replace.
+    stale = spark.createDataFrame([(1, 99.0, datetime.date(2026, 3, 10))], "neighbourhood_id long, score double, date date")
+    scoring.write_daily_score_log(stale, log)
+    first = sorted(map(tuple, scoring.score_log_for_date(spark, sf001, "2026-03-10", log).collect()), key=str)
+    again = sorted(map(tuple, scoring.score_log_for_date(spark, sf001, "2026-03-10", log).collect()), key=str)
+    want = daily.filter(F.col("date") == F.lit(datetime.date(2026, 3, 10))).select("neighbourhood_id", "score", "date")
+    assert first == again == sorted(map(tuple, want.collect()), key=str)
+    kept = scoring.read_score_log(spark, log).filter(F.col("date") == F.lit(datetime.date(2026, 3, 11)))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(map(tuple, other.select("neighbourhood_id", "score", "date").collect()), key=str)
