@@ -76,3 +76,28 @@ def test_consecutive_ids_are_dense_and_ordered(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", prev)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_live_counts_snapshot_changes_only_live_count(spark, odd, tmp_path):
+    folder = str(tmp_path / "registry")
+    counts = {r["neighbourhood_id"]: r["live_count"] for r in quality.account_live_counts(spark, odd, folder).collect()}
+    stored = {r["id"]: r for r in tables.read_neighbourhoods(spark, odd).collect()}
+    users = tables.read_app_users(spark, odd).collect()
+    assert set(counts) == set(stored)
+    for i, n in counts.items():
+        assert n == sum(1 for u in users if u["last_location_id"] == i)
+    snap = {r["id"]: r for r in tables.read_snapshot(spark, folder).collect()}
+    for i, old in stored.items():
+        assert snap[i]["live_count"] == counts[i]
+        assert all(snap[i][c] == old[c] for c in ("ratio", "has_children", "name", "osm_id", "is_relation", "is_big"))
+
+
+def test_broken_polygons_are_quarantined(spark, odd, tmp_path):
+    from tests import jts as J
+
+    out = str(tmp_path / "polygons")
+    clean = {(r["osm_id"], r["part"]) for r in ingest.ingest_osm_polygons(spark, odd, out).collect()}
+    quarantined = {(r["osm_id"], r["part"]) for r in tables.read_snapshot(spark, f"{out}/osm_polygons_quarantine").collect()}
+    rows = tables.read_osm_polygons(spark, odd).dropDuplicates(["osm_id", "part"]).collect()
+    assert clean == {(r["osm_id"], r["part"]) for r in rows if J.valid(r["rings"])}
+    assert quarantined == {(r["osm_id"], r["part"]) for r in rows if not J.valid(r["rings"])}
