@@ -126,3 +126,20 @@ def test_hot_user_split_across_blocks_matches_plain_windows(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", prev)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_max_gap_boundary(spark):
+    t0 = datetime.datetime(2024, 1, 1, 8, 0)
+
+    def at(minutes):
+        return t0 + datetime.timedelta(minutes=minutes)
+
+    rows = [
+        (1, None, None, 1, 5, at(0)), (2, None, None, 1, 5, at(30)), (3, None, None, 1, 5, at(60)),   # gaps of exactly 30
+        (4, None, None, 2, 5, at(0)), (5, None, None, 2, 5, at(31)), (6, None, None, 2, 5, at(62)),   # gaps over 30
+        (7, None, None, 3, 5, None), (8, None, None, 3, 5, at(0)), (9, None, None, 3, 5, at(10)),    # a report without time
+    ]
+    reports = spark.createDataFrame(rows, schemas.REPORTS)
+    got = {(r["user_id"], r["reports"]) for r in st.stays(reports, max_gap_seconds=1800).collect()}
+    assert got == {(1, 3)}
+    assert {(r["user_id"], r["reports"]) for r in st.stays(reports).collect()} == {(1, 3), (2, 3), (3, 3)}
