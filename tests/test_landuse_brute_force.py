@@ -143,3 +143,17 @@ def test_hierarchy_and_flags(spark, world):
     want = {o: (o in parents, big.get(o)) for o in found}
     got = {r["osm_id"]: (r["has_children"], r["is_big"]) for r in areas.area_has_children(spark, src).collect()}
     assert got == want
+
+    direct = {(p, d) for p, d in edges if not any((p, x) in edges and (x, d) in edges for x in found)}
+    assert {tuple(r) for r in areas.direct_parents(spark, src).collect()} == direct
+    depth = {}
+
+    def longest(o, seen=()):
+        if o not in depth:
+            ups = [p for p, d in direct if d == o and p not in seen]
+            depth[o] = 0 if not ups else 1 + max(longest(p, seen + (o,)) for p in ups)
+        return depth[o]
+
+    want_depths = {o: (longest(o), len({p for p, d in edges if d == o})) for o in found}
+    got_depths = {r["osm_id"]: (r["depth"], r["ancestors"]) for r in areas.area_depths(spark, src).collect()}
+    assert got_depths == want_depths
