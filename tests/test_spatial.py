@@ -91,13 +91,15 @@ def test_points_within_matches_jts(spark, request, which):
     assert got == want
 
 
-def test_straddling_buildings_match_jts(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_straddling_buildings_match_jts(spark, request, which):
+    src = request.getfixturevalue(which)
     jts = J.Jts(spark)
-    polys = _polygons(spark, sf001)
+    polys = _polygons(spark, src)
     by_osm = {}
     for r in polys:
         by_osm.setdefault(r["osm_id"], []).append(r)
-    small = landuse.small_areas(tables.read_neighbourhoods(spark, sf001)).collect()
+    small = landuse.small_areas(tables.read_neighbourhoods(spark, src)).collect()
     want = set()
     buildings = [r for r in polys if r["building"] is not None]
     for area in small:
@@ -112,7 +114,7 @@ def test_straddling_buildings_match_jts(spark, sf001):
             inside = any(bg.within(g) for g, _ in near)
             if meets and not inside:
                 want.add((area["neighbourhood_id"], b["osm_id"], b["part"]))
-    got = {tuple(r) for r in areas.straddling_buildings(spark, sf001).collect()}
+    got = {tuple(r) for r in areas.straddling_buildings(spark, src).collect()}
     assert got == want
 
 
