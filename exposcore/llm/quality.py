@@ -89,7 +89,8 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         ),
     )
     repeated = F.expr("aggregate(transform(_places, (p, i) -> least(3L, coalesce(get(_places, i + 1) - p, 3L))), 0L, (a, x) -> a + x)")
-    return step.select(*kept, *STATISTICS[:4], repeated.alias("n_repeat_words"))
+    # Coming out of a generator, the counts are computed once: later filters cannot be pushed into their expressions.
+    return step.select(*kept, F.inline(F.array(F.struct(*STATISTICS[:4], repeated.alias("n_repeat_words")))))
 
 
 def base_failed() -> Column:
