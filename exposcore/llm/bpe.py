@@ -198,7 +198,7 @@ class Bpe:
 
 
 @lru_cache(maxsize=2)
-def _loaded(definition: str) -> Bpe:
+def loaded(definition: str) -> Bpe:
     return Bpe(definition)
 
 
@@ -220,7 +220,7 @@ def tokenize(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFra
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), whole_text(F.col(f"`{text_col}`")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(definition.value)
+        bpe = loaded(definition.value)
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):
                 part = batch.slice(at, BATCH)
