@@ -35,11 +35,11 @@ MAX_DISTANCE = 81.0
 #: Transformed statistics, each with the least spread it is taken to have:
 #: where nearly all documents agree, small deviations are no outliers.
 FEATURES = {
-    "f_words": (F.log1p("n_words"), 0.7),
-    "f_length": (F.log(F.try_divide("word_chars", "n_words")), 0.15),
-    "f_symbols": (F.sqrt(F.try_divide("n_symbols", "word_chars")), 0.03),
-    "f_lines": (F.sqrt(F.try_divide("n_dup_lines", "n_words")), 0.03),
-    "f_repeats": (F.try_divide("n_repeat_words", "n_words"), 0.07),
+    "f_words": ("ln(1 + n_words)", 0.7),
+    "f_length": ("ln(try_divide(word_chars, n_words))", 0.15),
+    "f_symbols": ("sqrt(try_divide(n_symbols, word_chars))", 0.03),
+    "f_lines": ("sqrt(try_divide(n_dup_lines, n_words))", 0.03),
+    "f_repeats": ("try_divide(n_repeat_words, n_words)", 0.07),
 }
 NAMES = list(FEATURES)
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -99,7 +99,7 @@ def base_failed() -> Column:
 
 
 def _features(stats: DataFrame) -> DataFrame:
-    return stats.withColumns({n: F.coalesce(c, F.lit(0.0)) for n, (c, _) in FEATURES.items()})
+    return stats.withColumns({n: F.coalesce(F.expr(c), F.lit(0.0)) for n, (c, _) in FEATURES.items()})
 
 
 def _level(lang: Column, source: Column, level: int) -> Column:
