@@ -40,7 +40,9 @@ VERIFY_COST = 50.0
 TABLE_BITS = 22
 SLICES = 64
 #: Shingles in more documents than this are known to be shared without looking at all their postings together.
-COMMON = 2000
+COMMON = 2048
+#: Ids that may be broadcast to pick out texts; more are joined by a shuffle.
+MAX_BROADCAST = 2_000_000
 #: Linking rounds before the remaining pairs are compared.
 ROUNDS = 2
 
@@ -119,7 +121,7 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                     continue
                 others = np.maximum(table.value[shingles >> np.uint64(64 - TABLE_BITS)] - noise, 0.0)
                 prefix, need = choose_prefix(shingles, others)
-                often = table.value[prefix >> np.uint64(64 - TABLE_BITS)] > noise + COMMON
+                often = table.value[prefix >> np.uint64(64 - TABLE_BITS)] >= noise + COMMON
                 needs.append(need), rests.append(len(shingles) - len(prefix)), rare.append(prefix[~often].view(np.int64)), common.append(prefix[often].view(np.int64))
             kind = pa.list_(pa.int64())
             yield pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "need": pa.array(needs, pa.int32()), "rest": pa.array(rests, pa.int32()), "rare": pa.array(rare, kind), "common": pa.array(common, kind)})
@@ -130,7 +132,7 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of documents whose sets are similar enough, from their whole texts."""
     needed = materialize(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct())
-    texts = docs.join(needed, "doc", "left_semi")
+    texts = docs.join(F.broadcast(needed) if needed.count() <= MAX_BROADCAST else needed, "doc", "left_semi")
     first = texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
 
@@ -165,9 +167,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kept = docs.filter("doc is not null").join(equal.select(F.col("a").alias("doc")), "doc", "left_anti")
     prefixes = materialize(_prefixes(kept, frequencies))
     needs = prefixes.groupBy("doc").agg(F.min("need").alias("need"), F.max("rest").alias("rest")).join(sets.groupBy("doc").agg(F.min("n").alias("low"), F.max("n").alias("high")), "doc")
-    rare = prefixes.select("doc", F.explode("rare").alias("shingle"))
+    # Shingles are in their global order, the common ones last.
+    rare = prefixes.select("doc", F.posexplode("rare").alias("at", "shingle"))
     rare = rare.withColumn("shared", F.count("*").over(Window.partitionBy("shingle")) > 1).filter("shared").drop("shared")
-    postings = materialize(rare.union(prefixes.select("doc", F.explode("common"))).join(needs, "doc"))
+    common = prefixes.select("doc", F.size("rare").alias("before"), F.posexplode("common").alias("at", "shingle"))
+    postings = materialize(rare.union(common.select("doc", F.col("before") + F.col("at"), "shingle")).join(needs, "doc"))
 
     links, used = equal, None
     for _ in range(ROUNDS):
@@ -175,8 +179,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         typical = open_.groupBy("doc").agg(F.count("*").alias("open"))
         if used is not None:
             typical = typical.join(used, "doc", "left_anti")
-        hubs = open_.join(typical, "doc").groupBy("shingle").agg(F.max_by(F.struct("doc", "component", "low", "rest"), F.struct("open", "doc")).alias("hub"))
-        met = open_.join(hubs, "shingle").filter("component != hub.component").groupBy("doc", "low", "rest", "hub").agg(F.count("*").alias("met"))
+        hubs = open_.join(typical, "doc").groupBy("shingle").agg(F.max_by(F.struct("doc", "component", "low", "high", "rest", "at", "rank"), F.struct("open", "doc")).alias("hub"))
+        met = open_.alias("a").join(hubs, "shingle").filter(_can_meet("a", "hub") & (F.col("a.component") != F.col("hub.component"))).groupBy("doc", "low", "rest", F.struct("hub.doc", "hub.low", "hub.rest").alias("hub")).agg(F.count("*").alias("met"))
         met = met.filter(_reachable(F.col("met"), F.col("low"), F.col("hub.low"), F.col("rest"), F.col("hub.rest")))
         best = materialize(met.groupBy(F.col("doc").alias("a")).agg(F.max_by("hub.doc", F.struct("met", "hub.doc")).alias("b")))
         links = links.union(_similar(best, docs))
@@ -185,7 +189,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     open_ = materialize(_connecting(postings, components(links)))
     a, b = open_.alias("a"), open_.alias("b")
-    fits = (F.col("a.component") < F.col("b.component")) & (100 * F.col("a.high") >= SIMILARITY * F.col("b.low")) & (100 * F.col("b.high") >= SIMILARITY * F.col("a.low"))
+    fits = (F.col("a.component") < F.col("b.component")) & _can_meet("a", "b")
     enough = _reachable(F.count("*"), F.min("a.low"), F.min("b.low"), F.max("a.rest"), F.max("b.rest")) & (F.count("*") >= F.min(F.least("a.need", "b.need")))
     pairs = (
         a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits)
@@ -205,11 +209,25 @@ def _reachable(met: Column, size_a: Column, size_b: Column, rest_a: Column, rest
     return (100 + SIMILARITY) * (met + F.greatest(rest_a, rest_b)) >= SIMILARITY * (size_a + size_b)
 
 
+def _can_meet(a: str, b: str) -> Column:
+    """Whether sets that meet in a shingle can be similar enough.
+
+    Up to that shingle they share no more than the lower of its two ranks
+    among shingles that could be shared at all, and behind it no more than
+    what is left of the shorter rest. This drops documents that have one
+    common passage and little else in common before they become pairs."""
+    of = lambda side, name: F.col(f"{side}.{name}")
+    most = F.least(of(a, "rank"), of(b, "rank")) + F.least(of(a, "high") - of(a, "at"), of(b, "high") - of(b, "at")) - 1
+    return (100 + SIMILARITY) * most >= SIMILARITY * (of(a, "low") + of(b, "low"))
+
+
 def _connecting(postings: DataFrame, found: DataFrame) -> DataFrame:
-    """Postings of the shingles that occur in more than one component, with the component."""
+    """Postings of the shingles that occur in more than one component, with
+    the component and the shingle's rank among these in its document."""
     rows = postings.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     between = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("shingle")
-    return rows.join(between, "shingle", "left_semi")
+    rows = rows.join(between, "shingle", "left_semi")
+    return rows.withColumn("rank", F.row_number().over(Window.partitionBy("doc").orderBy("at")))
 
 
 def group_near_duplicates(spark: SparkSession, src_dir: str) -> DataFrame:
