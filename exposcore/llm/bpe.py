@@ -39,7 +39,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Letters from which a word is merged with a heap.
 LONG_WORD = 400
 #: Words whose encodings a task remembers; beyond that it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 
 
 def _byte_letters() -> list[str]:
