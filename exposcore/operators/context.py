@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from exposcore.functions import scoring
 from exposcore.operators import stays as st
+from exposcore.functions.times import hour_of
 
 AREA = "neighbourhood_id"
 # Night hours: from NIGHT_START to NIGHT_END (exclusive), local phone time.
@@ -78,7 +79,7 @@ def adjusted_daily_scores(
     s = stays.withColumn("factor", time_factor(F.col("start_ts")))
     if conditions is not None:
         c = conditions.select(AREA, "hour_start", F.col("factor").alias("_cf"))
-        s = s.withColumn("hour_start", F.date_trunc("hour", "start_ts")).join(c, [AREA, "hour_start"], "left")
+        s = s.withColumn("hour_start", hour_of("start_ts")).join(c, [AREA, "hour_start"], "left")
         s = s.withColumn("factor", F.col("factor") * F.coalesce(F.col("_cf"), F.lit(1.0))).drop("_cf", "hour_start")
     w = scoring.weight_hundredths(F.col("reports")).cast("double") * F.col("factor")
     totals = s.groupBy(AREA, "date").agg(F.sum(w).alias("total_h"))

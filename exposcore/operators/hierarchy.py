@@ -24,9 +24,6 @@ from exposcore.operators.landuse import registry_osm_id
 from exposcore.operators.spatial import GEOMETRY
 from exposcore.sources.tables import materialize
 
-# Nesting depth after which discovery stops (country > province > city > ...).
-MAX_DEPTH = 64
-
 
 def seeds(registry: DataFrame) -> DataFrame:
     """Distinct map ids (``osm_id``) of registered areas."""
@@ -48,11 +45,11 @@ def child_edges(prepared: DataFrame, seed_ids: DataFrame) -> DataFrame:
     return pairs.select(F.col("c_osm_id").alias("parent_osm_id"), F.col("i_osm_id").alias("child_osm_id")).distinct()
 
 
-def discover(seed_ids: DataFrame, edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def discover(seed_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Seeds plus every map id reachable from them along ``edges``."""
     known = materialize(seed_ids.select("osm_id").distinct())
     frontier = known
-    for _ in range(max_depth):
+    while True:
         step = materialize(
             edges.join(frontier.withColumnRenamed("osm_id", "parent_osm_id"), "parent_osm_id", "left_semi")
             .select(F.col("child_osm_id").alias("osm_id"))
@@ -60,10 +57,9 @@ def discover(seed_ids: DataFrame, edges: DataFrame, max_depth: int = MAX_DEPTH)
             .join(known, "osm_id", "left_anti")
         )
         if step.isEmpty():
-            break
+            return known
         known = materialize(known.unionByName(step))
         frontier = step
-    return known
 
 
 def hierarchy(edges: DataFrame, discovered: DataFrame) -> DataFrame:
@@ -96,11 +92,12 @@ def direct_parents(edges: DataFrame) -> DataFrame:
     return edges.join(via, ["parent_osm_id", "child_osm_id"], "left_anti")
 
 
-def depths(discovered: DataFrame, direct: DataFrame, edges: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def depths(discovered: DataFrame, direct: DataFrame, edges: DataFrame) -> DataFrame:
     """(osm_id, depth, ancestors): depth is the longest chain of direct
-    parents from a root (0 for a root); ancestors counts all parents."""
+    parents from a root (0 for a root); ancestors counts all parents. Areas
+    that contain each other in a circle have no depth and are an error."""
     d = materialize(discovered.select("osm_id").withColumn("depth", F.lit(0)))
-    for _ in range(max_depth):
+    for _ in range(d.count() + 1):
         up = (
             direct.join(d.withColumnRenamed("osm_id", "parent_osm_id"), "parent_osm_id")
             .groupBy(F.col("child_osm_id").alias("osm_id"))
@@ -114,6 +111,8 @@ def depths(discovered: DataFrame, direct: DataFrame, edges: DataFrame, max_depth
         d = nxt
         if changed.isEmpty():
             break
+    else:
+        raise ValueError("areas contain each other in a circle")
     anc = edges.groupBy(F.col("child_osm_id").alias("osm_id")).agg(F.count_distinct("parent_osm_id").alias("ancestors"))
     return d.join(anc, "osm_id", "left").select(
         "osm_id", "depth", F.coalesce(F.col("ancestors"), F.lit(0)).cast("long").alias("ancestors")
@@ -130,7 +129,8 @@ def consecutive_ids(df: DataFrame, order_col: str, start: int, name: str = "id")
     moving them into one task: rows are range-partitioned, numbered inside
     each partition, and shifted by the row counts of earlier partitions (a
     table with one row per partition)."""
-    s = df.repartitionByRange(F.col(order_col)).withColumn("_p", F.spark_partition_id())
+    # Written once: sampled ranges may differ when they are computed again.
+    s = materialize(df.repartitionByRange(F.col(order_col)).withColumn("_p", F.spark_partition_id()))
     s = s.withColumn("_r", F.row_number().over(Window.partitionBy("_p").orderBy(order_col)))
     sizes = s.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

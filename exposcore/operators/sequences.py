@@ -37,6 +37,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from exposcore.functions.times import microseconds_between
 
 BLK = "_blk"
 GK = "_gk"
@@ -60,7 +61,7 @@ def _position(df: DataFrame, col: str) -> Column:
     """A double that never decreases along ``col``'s order (no time zone involved)."""
     dtype = df.schema[col].dataType
     if isinstance(dtype, T.TimestampNTZType):
-        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{col}`)").cast("double")
+        return microseconds_between("TIMESTAMP_NTZ'1970-01-01 00:00:00'", f"`{col}`").cast("double")
     if isinstance(dtype, T.TimestampType):
         return F.unix_micros(F.col(col)).cast("double")
     if isinstance(dtype, T.DateType):

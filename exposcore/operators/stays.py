@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from exposcore.functions.scoring import MIN_STAY_REPORTS
 from exposcore.operators.sequences import POS, Sequence, same
+from exposcore.functions.times import microseconds_between
 
 ORDER = ["ts", "id"]
 AREA = "neighbourhood_id"
@@ -74,7 +75,7 @@ def runs(reports: DataFrame, daily: bool = False, max_gap_seconds: float | None
     a, p = F.col(AREA), F.col(f"prev1_{AREA}")
     start = (F.col(POS) == 1) | a.isNull() | p.isNull() | (a != p)
     if max_gap_seconds is not None:
-        gap = F.expr("timestampdiff(MICROSECOND, prev1_ts, ts)")
+        gap = microseconds_between("prev1_ts", "ts")
         start = start | F.col("ts").isNull() | F.col("prev1_ts").isNull() | (gap > F.lit(int(max_gap_seconds * 1_000_000)))
     seq.with_running("run_id", start.cast("long"), "sum")
     return seq.result()

@@ -11,6 +11,7 @@ from exposcore.functions import scoring
 from exposcore.operators import scores as sc
 from exposcore.operators import stays as st
 from exposcore.sources import schemas, tables
+from exposcore.functions.times import microseconds_between
 
 AREA = "neighbourhood_id"
 # Rank accuracy of the approximate percentiles: relative rank error 1/accuracy.
@@ -127,7 +128,8 @@ def write_daily_score_log(scores: DataFrame, log_dir: str) -> None:
 
 
 def read_score_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.SCORE_LOG).parquet(log_dir)
+    """The score log, without the rows that mark days as written."""
+    return spark.read.schema(schemas.SCORE_LOG).parquet(log_dir).filter(F.col(AREA).isNotNull())
 
 
 def score_log_for_date(
@@ -138,7 +140,10 @@ def score_log_for_date(
     day = datetime.date.fromisoformat(day) if isinstance(day, str) else day
     log_dir = log_dir or tables.job_dir(spark, "daily-score-log")
     scores = daily_scores_documented(spark, src_dir).filter(F.col("date") == F.lit(day))
-    write_daily_score_log(scores, log_dir)
+    # A row without an area, so that a day without stays also replaces what the partition held.
+    types = dict(scores.select(AREA, "score").dtypes)
+    mark = spark.range(1).select(F.lit(None).cast(types[AREA]).alias(AREA), F.lit(None).cast(types["score"]).alias("score"), F.lit(day).alias("date"))
+    write_daily_score_log(scores.select(AREA, "score", "date").unionByName(mark), log_dir)
     return read_score_log(spark, log_dir).filter(F.col("date") == F.lit(day)).select(AREA, "score", "date")
 
 
@@ -187,7 +192,7 @@ def area_exposure_minutes(spark: SparkSession, src_dir: str) -> DataFrame:
     """Per area and day: minutes users spent in stays (first to last report
     of each stay), stays, and distinct users (the null user counts as one)."""
     s = st.stays(tables.read_reports(spark, src_dir), daily=True)
-    minutes = F.expr("timestampdiff(MICROSECOND, start_ts, end_ts)").cast("double") / F.lit(60e6)
+    minutes = microseconds_between("start_ts", "end_ts") / F.lit(60e6)
     return s.groupBy(AREA, "date").agg(
         F.sum(minutes).alias("stay_minutes"),
         F.count(F.lit(1)).alias("stays"),

@@ -32,6 +32,7 @@ from exposcore.operators import stays as st
 from exposcore.plans.ingest import CLEAN_REPORTS, split_reports
 from exposcore.sources import schemas, tables
 from exposcore.sources.tables import materialize
+from exposcore.functions.times import hour_of
 
 AREA = "neighbourhood_id"
 # Buckets of users for the stores keyed by user.
@@ -188,7 +189,7 @@ class HourlyPresenceStream(ReportStreamJob):
         return super().to_store(located)
 
     def update(self, stored: DataFrame, keys: list, batch: DataFrame) -> None:
-        hourly = stored.groupBy(AREA, F.date_trunc("hour", "ts").alias("hour_start")).agg(
+        hourly = stored.groupBy(AREA, hour_of("ts").alias("hour_start")).agg(
             F.count_distinct("user_id").alias("users"), F.count_distinct("id").alias("reports")
         )
         tables.overwrite_partitions(hourly.withColumn("date", F.to_date("hour_start")), self.table, ["date"])
