@@ -11,7 +11,8 @@ for the rest of the sets to make up what is missing.
 Equal sets are joined as one. Large groups of near copies do not meet as all
 their pairs: linking rounds first compare every document with the most
 typical one it meets, and afterwards only shingles that still connect
-different components give pairs.
+different components give pairs. Those whose parity sketches already differ
+in more places than similar sets can are dropped as they meet.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ COMMON = 2048
 MAX_BROADCAST = 2_000_000
 #: Linking rounds before the remaining pairs are compared.
 ROUNDS = 2
+#: Columns of a set's parity sketch, 64 bits each.
+SKETCH = ["bits0", "bits1", "bits2", "bits3"]
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -104,18 +107,30 @@ def choose_prefix(shingles: np.ndarray, others: np.ndarray) -> tuple[np.ndarray,
     return shingles[: start + best], best
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 256 places, whether an odd number of shingles falls there.
+
+    Two sketches differ in no more places than the sets have shingles that
+    are in only one of them."""
+    places = 64 * len(SKETCH)
+    counts = np.bincount((shingles % np.uint64(places)).astype(np.int64), minlength=places)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """``doc``, ``need`` (matches asked for), ``rest`` (shingles behind the
-    prefix) and the prefix itself, common shingles apart from rare ones."""
+    prefix), the whole set's sketch and the prefix itself, common shingles
+    apart from rare ones."""
     usual = float(frequencies.mean())
     noise = usual + 4 * usual**0.5
     table = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            needs, rests, rare, common = [], [], [], []
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
+            needs, rests, rare, common, sketches = [], [], [], [], np.zeros((batch.num_rows, len(SKETCH)), np.int64)
+            for at, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
                 shingles = shingle_set(text)
+                sketches[at] = sketch(shingles)
                 if len(shingles) == 0:
                     needs.append(0), rests.append(0), rare.append([]), common.append([])
                     continue
@@ -124,9 +139,10 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 often = table.value[prefix >> np.uint64(64 - TABLE_BITS)] >= noise + COMMON
                 needs.append(need), rests.append(len(shingles) - len(prefix)), rare.append(prefix[~often].view(np.int64)), common.append(prefix[often].view(np.int64))
             kind = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_pydict({"doc": batch.column("doc"), "need": pa.array(needs, pa.int32()), "rest": pa.array(rests, pa.int32()), "rare": pa.array(rare, kind), "common": pa.array(common, kind)})
+            columns = {"doc": batch.column("doc"), "need": pa.array(needs, pa.int32()), "rest": pa.array(rests, pa.int32()), "rare": pa.array(rare, kind), "common": pa.array(common, kind)}
+            yield pa.RecordBatch.from_pydict(columns | {name: pa.array(bits) for name, bits in zip(SKETCH, sketches.T)})
 
-    return docs.mapInArrow(read, "doc long, need int, rest int, rare array<long>, common array<long>")
+    return docs.mapInArrow(read, f"doc long, need int, rest int, rare array<long>, common array<long>, {', '.join(f'{name} long' for name in SKETCH)}")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -166,16 +182,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     kept = docs.filter("doc is not null").join(equal.select(F.col("a").alias("doc")), "doc", "left_anti")
     prefixes = materialize(_prefixes(kept, frequencies))
-    needs = prefixes.groupBy("doc").agg(F.min("need").alias("need"), F.max("rest").alias("rest")).join(sets.groupBy("doc").agg(F.min("n").alias("low"), F.max("n").alias("high")), "doc")
+    # Rows that share an id have a sketch only where they agree.
+    sketches = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in SKETCH]
+    needs = prefixes.groupBy("doc").agg(F.min("need").alias("need"), F.max("rest").alias("rest"), *sketches).join(sets.groupBy("doc").agg(F.min("n").alias("low"), F.max("n").alias("high")), "doc")
     # Shingles are in their global order, the common ones last.
     rare = prefixes.select("doc", F.posexplode("rare").alias("at", "shingle"))
     rare = rare.withColumn("shared", F.count("*").over(Window.partitionBy("shingle")) > 1).filter("shared").drop("shared")
     common = prefixes.select("doc", F.size("rare").alias("before"), F.posexplode("common").alias("at", "shingle"))
     postings = materialize(rare.union(common.select("doc", F.col("before") + F.col("at"), "shingle")).join(needs, "doc"))
 
-    links, used = equal, None
+    found, used = components(equal), None
     for _ in range(ROUNDS):
-        open_ = materialize(_connecting(postings, components(links)))
+        open_ = materialize(_connecting(postings.drop(*SKETCH), found))
         typical = open_.groupBy("doc").agg(F.count("*").alias("open"))
         if used is not None:
             typical = typical.join(used, "doc", "left_anti")
@@ -183,13 +201,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         met = open_.alias("a").join(hubs, "shingle").filter(_can_meet("a", "hub") & (F.col("a.component") != F.col("hub.component"))).groupBy("doc", "low", "rest", F.struct("hub.doc", "hub.low", "hub.rest").alias("hub")).agg(F.count("*").alias("met"))
         met = met.filter(_reachable(F.col("met"), F.col("low"), F.col("hub.low"), F.col("rest"), F.col("hub.rest")))
         best = materialize(met.groupBy(F.col("doc").alias("a")).agg(F.max_by("hub.doc", F.struct("met", "hub.doc")).alias("b")))
-        links = links.union(_similar(best, docs))
+        found = components(found.union(_similar(best, docs)).toDF("a", "b"))
         tried = best.select(F.col("b").alias("doc")).distinct()
         used = tried if used is None else used.union(tried)
 
-    open_ = materialize(_connecting(postings, components(links)))
+    open_ = materialize(_connecting(postings, found))
     a, b = open_.alias("a"), open_.alias("b")
-    fits = (F.col("a.component") < F.col("b.component")) & _can_meet("a", "b")
+    fits = (F.col("a.component") < F.col("b.component")) & _can_meet("a", "b") & _alike("a", "b")
     enough = _reachable(F.count("*"), F.min("a.low"), F.min("b.low"), F.max("a.rest"), F.max("b.rest")) & (F.count("*") >= F.min(F.least("a.need", "b.need")))
     pairs = (
         a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & fits)
@@ -197,8 +215,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .agg(enough.alias("enough"))
         .filter("enough")
     )
-    links = links.union(_similar(materialize(pairs.select("a", "b")), docs))
-    found = components(links)
+    found = components(found.union(_similar(materialize(pairs.select("a", "b")), docs)).toDF("a", "b"))
     own = sets.select("doc", F.col("n").alias("n_shingles")).join(found.withColumnRenamed("node", "doc"), "doc", "left")
     return own.select("doc", "n_shingles", F.coalesce("component", "doc").alias("component"))
 
@@ -221,6 +238,13 @@ def _can_meet(a: str, b: str) -> Column:
     return (100 + SIMILARITY) * most >= SIMILARITY * (of(a, "low") + of(b, "low"))
 
 
+def _alike(a: str, b: str) -> Column:
+    """Whether sets with these sketches can be similar enough: no more than
+    their share of all shingles may be in only one of the two."""
+    differ = sum((F.coalesce(F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))), F.lit(0)) for name in SKETCH), F.lit(0))
+    return (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (F.col(f"{a}.high") + F.col(f"{b}.high"))
+
+
 def _connecting(postings: DataFrame, found: DataFrame) -> DataFrame:
     """Postings of the shingles that occur in more than one component, with
     the component and the shingle's rank among these in its document."""
