@@ -47,7 +47,7 @@ MAX_BROADCAST = 2_000_000
 #: Linking rounds before the remaining pairs are compared.
 ROUNDS = 2
 #: Columns of a set's parity sketch, 64 bits each.
-SKETCH = ["bits0", "bits1", "bits2", "bits3"]
+SKETCH = [f"bits{i}" for i in range(8)]
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def choose_prefix(shingles: np.ndarray, others: np.ndarray) -> tuple[np.ndarray,
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of 256 places, whether an odd number of shingles falls there.
+    """For each of 64 places per column, whether an odd number of shingles falls there.
 
     Two sketches differ in no more places than the sets have shingles that
     are in only one of them."""
