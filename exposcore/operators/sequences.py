@@ -9,10 +9,11 @@ counts as one user) may send a large share of all rows.
 ``Sequence`` first counts the rows of every group, with map-side
 combining, so only one small row per group is shuffled. A group with more
 than ``rows_per_block`` rows is *heavy*: its rows are cut into contiguous
-blocks by ranges of the first order column (time), sized from the group's
-own minimum, maximum and count. Other groups form one block each. The block
-number is computed before the only shuffle of the rows, the one that
-clusters them by (block, group) for the window functions.
+blocks of about as many rows each, at approximate percentiles of the first
+order column (time), so a stray time far from all others moves no border.
+Other groups form one block each. The block number is computed before the
+only shuffle of the rows, the one that clusters them by (block, group) for
+the window functions.
 
 Window functions then run inside each block. For heavy groups, the only
 values that cross a block border are those of the first and last rows of
@@ -25,9 +26,9 @@ Rows that repeat an id (export overlaps) have identical sort keys, land in
 the same block next to each other, and are dropped there without a
 separate dedupe shuffle.
 
-Rows with a null first order value form one block per heavy group, and
-rows sharing one value of the first order column are never split; both are
-bounded by how fast one phone can report.
+Rows with a null first order value come first and are cut the same way by
+the second order column, if it is a number. Rows sharing one value of the
+first order column are never split; one phone sends few at one moment.
 """
 
 from __future__ import annotations
@@ -69,6 +70,23 @@ def _position(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("double")
 
 
+def _tie_position(df: DataFrame, order: list[str]) -> Column:
+    """Position along the second order column, null if that is no number."""
+    if len(order) > 1 and isinstance(df.schema[order[1]].dataType, T.NumericType):
+        return F.col(order[1]).cast("double")
+    return F.lit(None).cast("double")
+
+
+def _borders(value: Column, n_blocks: int) -> Column:
+    """Values that cut a group into ``n_blocks`` parts of about equal size; none for a group without values."""
+    shares = [k / n_blocks for k in range(1, n_blocks)]
+    return F.coalesce(F.array_distinct(F.percentile_approx(value, shares, max(10_000, 20 * n_blocks))), F.array().cast("array<double>"))
+
+
+def _borders_below(borders: str, value: str) -> Column:
+    return F.size(F.filter(F.col(borders), lambda border: border < F.col(value)))
+
+
 class Sequence:
     """Rows of each group of ``keys`` in the total order ``order``.
 
@@ -90,31 +108,29 @@ class Sequence:
         spark = df.sparkSession
         if rows_per_block is None:
             rows_per_block = int(spark.conf.get("exposcore.sequence.rowsPerBlock", str(ROWS_PER_BLOCK)))
-        base = df.withColumn(GK, F.struct(*[F.col(k) for k in self.keys])).withColumn("_p", _position(df, self.order[0]))
-        stats = base.groupBy(GK).agg(
-            F.count(F.lit(1)).alias("_n"), F.min("_p").alias("_lo"), F.max("_p").alias("_hi")
-        )
-        heavy = stats.filter(F.col("_n") > rows_per_block).select(
-            GK,
-            "_lo",
-            F.greatest(
-                (F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / F.lit(rows_per_block)), F.lit(1e-9)
-            ).alias("_width"),
-        )
-        n_heavy = heavy.count()
+        base = df.withColumn(GK, F.struct(*[F.col(k) for k in self.keys]))
+        heavy = base.groupBy(GK).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > rows_per_block)
+        n_heavy, most = heavy.agg(F.count(F.lit(1)), F.max("_n")).first()
         self.single_block = n_heavy == 0
         if self.single_block:
             blocked = base.withColumn(BLK, F.lit(0).cast("long"))
         else:
-            side = F.broadcast(heavy) if n_heavy <= HEAVY_BROADCAST_LIMIT else heavy
-            blocked = base.join(side, GK, "left").withColumn(
+            few = n_heavy <= HEAVY_BROADCAST_LIMIT
+            placed = base.withColumn("_p", _position(df, self.order[0])).withColumn("_q", _tie_position(df, self.order))
+            n_blocks = -(-most // rows_per_block)
+            heavy = heavy.select(GK)
+            borders = placed.join(F.broadcast(heavy) if few else heavy, GK, "left_semi").groupBy(GK).agg(
+                _borders(F.col("_p"), n_blocks).alias("_times"),
+                _borders(F.when(F.col("_p").isNull(), F.col("_q")), n_blocks).alias("_ties"),
+            )
+            side = F.broadcast(borders) if few and n_heavy * n_blocks <= HEAVY_BROADCAST_LIMIT else borders
+            blocked = placed.join(side, GK, "left").withColumn(
                 BLK,
-                F.when(F.col("_lo").isNull(), F.lit(0))
-                .when(F.col("_p").isNull(), F.lit(-1))
-                .otherwise(F.floor((F.col("_p") - F.col("_lo")) / F.col("_width")))
+                F.when(F.col("_times").isNull(), F.lit(0))
+                .when(F.col("_p").isNull(), _borders_below("_ties", "_q") - F.lit(n_blocks))
+                .otherwise(_borders_below("_times", "_p"))
                 .cast("long"),
-            ).drop("_lo", "_width")
-        blocked = blocked.drop("_p")
+            ).drop("_times", "_ties", "_p", "_q")
         if self.single_block:
             # Partitioning on the plain keys lets later groupings by (keys, ...)
             # reuse it without another exchange.
