@@ -56,21 +56,24 @@ def _scanline_point_sql(points: str, edges: str) -> str:
 
     The horizontal line halfway between the two lowest distinct vertex
     heights passes through no vertex; between its first two crossings the
-    region is inside.
+    region is inside. A flat ring has no inside: its point is the middle of
+    its extent.
     """
     ys = f"array_sort(array_distinct(transform({points}, sp -> sp.y)))"
     return (
-        f"transform(array({ys}), ys -> transform(array((ys[0] + ys[1]) / 2D), y0 -> "
+        f"transform(array({ys}), ys -> transform(array((ys[0] + coalesce(get(ys, 1), ys[0])) / 2D), y0 -> "
         f"transform(array(array_sort(transform(filter({edges}, se -> (se.y1 < y0) != (se.y2 < y0)), "
         f"se -> se.x1 + (y0 - se.y1) * (se.x2 - se.x1) / (se.y2 - se.y1)))), xs -> "
-        f"named_struct('x', (xs[0] + xs[1]) / 2D, 'y', y0))[0])[0])[0]"
+        f"named_struct('x', coalesce((get(xs, 0) + get(xs, 1)) / 2D, "
+        f"(array_min(transform({points}, fp -> fp.x)) + array_max(transform({points}, fp -> fp.x))) / 2D), 'y', y0))[0])[0])[0]"
     )
 
 
 def hole_points_sql(rings: str = "rings") -> str:
-    """One interior point per hole ring."""
+    """One interior point per hole ring; flat holes take nothing away and have none."""
+    holes = f"slice({rings}, 2, greatest(size({rings}) - 1, 0))"
     return (
-        f"transform(slice({rings}, 2, greatest(size({rings}) - 1, 0)), hr -> "
+        f"transform(filter({holes}, fh -> array_min(transform(fh, fp -> fp.y)) < array_max(transform(fh, fp -> fp.y))), hr -> "
         f"{_scanline_point_sql('hr', _ring_edges_sql('hr', 'hi'))})"
     )
 
