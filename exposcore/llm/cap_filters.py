@@ -2,14 +2,15 @@
 
 Filters are random directions, each a sum of one code word per block of
 dimensions. This structure lets every vector list the filters within its cap
-without trying them all. Vectors close to each other share filters with high
-probability; those that share one are compared exactly.
+without trying them all. Vectors that share a filter are compared exactly.
+Two close vectors share one in a single code with some probability only, which
+falls as the table grows, so there are as many independent codes as it takes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -20,41 +21,86 @@ from exposcore.llm.components import components
 from exposcore.sources.tables import materialize, table_path
 
 SIMILARITY = 0.95
-BLOCKS = 3
-#: Caps a random vector lies in on average; more find more pairs.
-CAPS = 24
+#: Share of the pairs just at that similarity that meet in a filter; closer ones do so more often.
+RECALL = 0.999
+BLOCKS = 2
+#: Caps of one code that a random vector lies in on average.
+CAPS = 2
 #: Vectors that share a filter on average; the number of filters follows from it.
-SHARING = 60
+SHARING = 250
+#: Random pairs that show how often a code lets close vectors meet.
+TRIALS = 2000
+#: Vectors decoded at once.
+SLICE = 256
 #: Vectors compared at once; a filter with more is cut into chunks that meet in pairs.
 CHUNK = 2000
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 class Caps:
-    """Random product code for vectors of one dimension."""
+    """Random product codes for vectors of one dimension, each turned at random.
+
+    Any pair of vectors has the same chance to meet in a code, whatever the
+    data, and independently of the other codes. Trials measure that chance."""
 
     def __init__(self, dimension: int, vectors: int, seed: int = 8):
         rng = np.random.default_rng(seed)
-        words = max(8, round((vectors * CAPS / SHARING) ** (1 / BLOCKS)))
-        self.turn = np.linalg.qr(rng.normal(size=(dimension, dimension)))[0]
-        self.places = np.array_split(np.arange(dimension), min(BLOCKS, dimension))
-        self.codes = [rng.normal(size=(words, len(p))) for p in self.places]
-        self.codes = [c / np.linalg.norm(c, axis=1, keepdims=True) / len(self.places) ** 0.5 for c in self.codes]
-        self.least = NormalDist().inv_cdf(1 - min(0.5, CAPS / words ** len(self.places))) / dimension**0.5
-
-    def decode(self, vector: np.ndarray) -> np.ndarray:
-        """Numbers of all filters whose cap holds the unit vector, in order.
-
-        Goes block by block and drops beginnings that the best remaining code
-        words could not lift over the border."""
-        turned = vector @ self.turn
-        scores = [c @ turned[p] for c, p in zip(self.codes, self.places)]
-        best = np.cumsum([0.0] + [s.max() for s in scores[::-1]])[::-1]
-        sums, numbers = np.zeros(1), np.zeros(1, np.int64)
+        angles = np.linspace(0, np.pi, 100_001)
+        inside = np.cumsum(np.sin(angles) ** max(dimension - 2, 0))
+        inside /= inside[-1]
+        # Narrower caps than the similarity itself would keep close vectors apart.
+        share = min(0.5, max(SHARING / vectors, np.interp(np.arccos(SIMILARITY), angles, inside)))
+        self.least = np.cos(np.interp(share, inside, angles))
+        self.places = np.array_split(np.arange(dimension), max(1, min(BLOCKS, dimension // 4)))
+        self.words = math.ceil((CAPS / share) ** (1 / len(self.places)))
+        self.codes: list[list[np.ndarray]] = []
+        one = _units(rng.normal(size=(TRIALS, dimension)))
+        away = rng.normal(size=one.shape)
+        away -= (away * one).sum(axis=1, keepdims=True) * one
+        away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
+        other = _units(SIMILARITY * one + (1 - SIMILARITY**2) ** 0.5 * away)
+        missed = 1.0
+        while missed > 1 - RECALL:
+            self.codes.append(self._code(dimension, rng))
+            (i, a), (j, b) = (self._decode(v, self.codes[-1]) for v in (one, other))
+            met = np.intersect1d(i + TRIALS * a, j + TRIALS * b) % TRIALS
+            missed *= 1 - len(np.unique(met)) / TRIALS
+
+    def _code(self, dimension: int, rng: np.random.Generator) -> list[np.ndarray]:
+        turn = np.linalg.qr(rng.normal(size=(dimension, dimension)))[0]
+        words = [_units(rng.normal(size=(self.words, len(p)))) / len(self.places) ** 0.5 for p in self.places]
+        return [turn[:, p] @ w.T for p, w in zip(self.places, words)]
+
+    def _decode(self, units: np.ndarray, code: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Goes block by block and drops beginnings that the best remaining
+        code words could not lift over the border."""
+        scores = [units @ words for words in code]
+        rows, numbers, sums = np.arange(len(units)), np.zeros(len(units), np.int64), np.zeros(len(units))
         for k, s in enumerate(scores):
-            both = sums[:, None] + s
-            i, j = np.nonzero(both + best[k + 1] >= self.least)
-            sums, numbers = both[i, j], numbers[i] * len(s) + j
-        return numbers if len(numbers) else np.zeros(1, np.int64)
+            rest = sum((later.max(axis=1) for later in scores[k + 1 :]), np.zeros(len(units)))
+            both = sums[:, None] + s[rows]
+            i, j = np.nonzero(both + rest[rows, None] >= self.least)
+            rows, numbers, sums = rows[i], numbers[i] * self.words + j, both[i, j]
+        return rows, numbers
+
+    def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of unit vectors and numbers of the filters whose caps hold them, as pairs."""
+        rows, numbers = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for at in range(0, len(units), SLICE):
+            for c, code in enumerate(self.codes):
+                row, number = self._decode(units[at : at + SLICE], code)
+                rows.append(row + at)
+                numbers.append(number + c * self.words ** len(self.places))
+        return np.concatenate(rows), np.concatenate(numbers)
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Unit vectors of a column whose vectors have one length."""
+    return _units(vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1))
 
 
 def _compare(units: np.ndarray, chunk: np.ndarray, cross: bool, filters: list[np.ndarray], here: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +150,18 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for v in batch.column("v").to_pylist():
-                v = np.array(v)
-                v = v / np.abs(v).max()
-                found.append(caps.value[len(v)].decode(v / np.linalg.norm(v)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], [*batch.schema.names, "filters"])
+            vectors = batch.column("v")
+            sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
+            rows, numbers = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for d in np.unique(sizes):
+                at = np.flatnonzero(sizes == d)
+                row, number = caps.value[d].decode(_matrix(vectors.take(pa.array(at))))
+                rows.append(at[row])
+                numbers.append(number)
+            row, number = np.concatenate(rows), np.concatenate(numbers)
+            ends = np.cumsum(np.bincount(row, minlength=len(sizes)))
+            found = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(number[np.argsort(row, kind="stable")]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "filters"])
 
     listed = materialize(classes.mapInArrow(decode, "v array<double>, first long, copies long, filters array<long>"))
     met = listed.select(F.size("v").alias("d"), F.explode("filters").alias("filter"), "*")
@@ -120,10 +172,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     def compare(key: tuple, group: pa.Table) -> pa.Table:
         _, here, low, high = (k.as_py() for k in key)
-        values = group.column("v").combine_chunks()
-        units = values.flatten().to_numpy(zero_copy_only=False).reshape(group.num_rows, -1)
-        units = units / np.abs(units).max(axis=1, keepdims=True)
-        units = units / np.linalg.norm(units, axis=1, keepdims=True)
+        units = _matrix(group.column("v").combine_chunks())
         first, copies = group.column("first").to_numpy(), group.column("copies").to_numpy()
         filters = [np.array(f) for f in group.column("filters").to_pylist()]
         near, counted = _compare(units, group.column("chunk").to_numpy(), low != high, filters, here)

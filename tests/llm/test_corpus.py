@@ -8,6 +8,8 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,6 +120,22 @@ def test_close_vectors_are_found(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["component"] == i for i in range(500, 504))
 
 
+def test_pairs_at_the_border_are_found_in_a_large_table(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    base = unit(rng.normal(size=(98_000, 64)))
+    one = base[:2000]
+    away = rng.normal(size=one.shape)
+    away = unit(away - (away * one).sum(axis=1, keepdims=True) * one)
+    cosine = rng.uniform(0.951, 0.96, size=(2000, 1))
+    vectors = np.concatenate([base, cosine * one + np.sqrt(1 - cosine**2) * away])
+    column = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), 64).cast(pa.list_(pa.float64()))
+    pq.write_table(pa.table({"vec_id": np.arange(len(vectors)), "embedding": column}), tmp_path / "vectors.parquet", row_group_size=10_000)
+    rows = cap_filters.similar_vectors(spark.read.parquet(str(tmp_path / "vectors.parquet")))
+    linked = rows.filter("vec >= 98000 and n_links = 1 and component = vec - 98000").count()
+    assert linked >= 0.995 * 2000
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a.example/", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b.example/\n", None), (4, "", ""), (5, "http://c.example/", "x\r\n\r\ny")]
     index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path))
