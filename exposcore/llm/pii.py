@@ -92,9 +92,12 @@ def _revealing_words(found: DataFrame) -> DataFrame:
     letters only, at least four, in lower case."""
     word = r"\p{L}{4,}+"
     around = found.filter(F.size("base") > 0).select("text", F.explode("base").alias("span"))
-    before = F.expr(f"substring(text, greatest(span.start - {CONTEXT}, 0) + 1, least(span.start, {CONTEXT}))")
-    after = F.expr(f"substring(text, span.end + 1, {CONTEXT})")
-    context = F.concat(F.regexp_replace(before, r"^\S*", ""), F.lit(" "), F.regexp_replace(after, r"\S*$", ""))
+    # One character more on either side shows whether the window cuts a word.
+    before = F.expr(f"substring(text, greatest(span.start - {CONTEXT + 1}, 0) + 1, least(span.start, {CONTEXT + 1}))")
+    after = F.expr(f"substring(text, span.end + 1, {CONTEXT + 1})")
+    before = F.when(F.length(before) > CONTEXT, F.regexp_replace(before, r"^\S*", "")).otherwise(before)
+    after = F.when(F.length(after) > CONTEXT, F.regexp_replace(after, r"\S*$", "")).otherwise(after)
+    context = F.concat(before, F.lit(" "), after)
     contexts = around.select(F.lower("span.value").alias("value"), F.lower(context).alias("context")).distinct()
     values = contexts.groupBy("value").agg(F.count("*").alias("n_value")).filter(F.col("n_value") >= MIN_CONTEXTS)
     together = (

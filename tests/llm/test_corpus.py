@@ -73,6 +73,13 @@ def test_word_that_gives_an_address_away_is_masked(spark):
     assert "[TERM] [EMAIL]" in row["text"]
 
 
+def test_first_and_last_words_of_a_text_are_masked(spark):
+    # Invented names and addresses: one name opens texts, the other closes them.
+    texts = ["Quasimodo q@mail.example " + prose(i, 30) for i in range(6)] + [prose(i + 50, 30) + " e@mail.example Esmeralda" for i in range(6)]
+    rows = {r["doc_id"]: r["text"] for r in pii.sanitise(documents(spark, texts + [prose(i + 100, 40) for i in range(200)])).collect()}
+    assert all(rows[i].startswith("[TERM] [EMAIL] ") and rows[i + 6].endswith(" [EMAIL] [TERM]") for i in range(6))
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
