@@ -87,38 +87,42 @@ def base_spans(text: Column) -> Column:
 def _revealing_words(found: DataFrame) -> DataFrame:
     """Texts that hold a word which gives a protected value away, with those words.
 
-    ``found`` has ``text``, ``key`` (a hash of the text) and ``base``. One
-    context counts once however many copies of it the corpus holds. Words are
-    letters only, at least four, in lower case."""
+    ``found`` has ``text``, ``key`` (a hash of the text) and ``base``. Words,
+    values and both together are counted in distinct texts, so a passage that
+    many texts share weighs alike in all three; the least number of contexts
+    counts such a passage once. Words are letters only, at least four, in
+    lower case."""
     word = r"\p{L}{4,}+"
-    around = found.filter(F.size("base") > 0).select("text", F.explode("base").alias("span"))
+    around = found.filter(F.size("base") > 0).select("key", "text", F.explode("base").alias("span"))
     # One character more on either side shows whether the window cuts a word.
     before = F.expr(f"substring(text, greatest(span.start - {CONTEXT + 1}, 0) + 1, least(span.start, {CONTEXT + 1}))")
     after = F.expr(f"substring(text, span.end + 1, {CONTEXT + 1})")
     before = F.when(F.length(before) > CONTEXT, F.regexp_replace(before, r"^\S*", "")).otherwise(before)
     after = F.when(F.length(after) > CONTEXT, F.regexp_replace(after, r"\S*$", "")).otherwise(after)
     context = F.concat(before, F.lit(" "), after)
-    contexts = around.select(F.lower("span.value").alias("value"), F.lower(context).alias("context")).distinct()
-    values = contexts.groupBy("value").agg(F.count("*").alias("n_value")).filter(F.col("n_value") >= MIN_CONTEXTS)
+    contexts = around.select("key", F.lower("span.value").alias("value"), F.lower(context).alias("context")).distinct()
+    values = contexts.groupBy("value").agg(F.count_distinct("key").alias("n_value"))
+    beside = contexts.select("key", "value", F.xxhash64("context").alias("context"), F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(word), F.lit(0)))).alias("word"))
     together = (
-        contexts.select("value", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(word), F.lit(0)))).alias("word"))
-        .groupBy("value", "word")
-        .agg(F.count("*").alias("n_both"))
-        .filter(F.col("n_both") >= MIN_CONTEXTS)
+        beside.groupBy("value", "word")
+        .agg(F.count_distinct("key").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
+        .filter(F.col("n_contexts") >= MIN_CONTEXTS)
     )
-    pairs = materialize(together.join(values, "value"))
+    total = F.lit(float(max(found.select("key").distinct().count(), 1)))
+
+    def reveals(n_word: str) -> Column:
+        known = F.log(total / F.col("n_value"))
+        told = F.log(total * F.col("n_both") / F.col("n_value") / F.col(n_word))
+        return (known > 0) & (told >= MIN_DISCLOSURE * known)
+
+    # A word stands in at least the texts where it is beside some value. That
+    # alone rules common words out before they are looked for everywhere.
+    least = beside.groupBy("word").agg(F.count_distinct("key").alias("n_least"))
+    pairs = materialize(together.join(values, "value").join(least, "word").filter(reveals("n_least")))
 
     every = found.select("key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(word), F.lit(0)))).alias("word"))
     places = materialize(every.join(materialize(pairs.select("word").distinct()), "word").distinct())
-    total = F.lit(float(max(found.count(), 1)))
-    known = F.log(total / F.col("n_value"))
-    told = F.log(total * F.col("n_both") / F.col("n_value") / F.col("n_word"))
-    revealing = (
-        pairs.join(places.groupBy("word").agg(F.count("*").alias("n_word")), "word")
-        .filter((known > 0) & (told >= MIN_DISCLOSURE * known))
-        .select("word")
-        .distinct()
-    )
+    revealing = pairs.join(places.groupBy("word").agg(F.count("*").alias("n_word")), "word").filter(reveals("n_word")).select("word").distinct()
     return materialize(places.join(revealing, "word").groupBy("key").agg(F.sort_array(F.collect_set("word")).alias("words")))
 
 

@@ -73,6 +73,14 @@ def test_word_that_gives_an_address_away_is_masked(spark):
     assert "[TERM] [EMAIL]" in row["text"]
 
 
+def test_word_in_a_passage_of_many_texts_is_masked(spark):
+    # Invented name and address: five contexts, one of them in a passage that 100 texts share.
+    beside = lambda i: prose(i, 30) + " quasimodo q@mail.example " + prose(i + 50, 30)
+    texts = [beside(i) for i in range(4)] + [prose(i + 1000, 20) + " " + beside(4) + " " + prose(i + 2000, 20) for i in range(100)]
+    rows = pii.sanitise(documents(spark, texts + [prose(i + 100, 40) for i in range(300)])).filter("doc_id < 104")
+    assert rows.filter("contains(text, '[TERM] [EMAIL]')").count() == 104
+
+
 def test_first_and_last_words_of_a_text_are_masked(spark):
     # Invented names and addresses: one name opens texts, the other closes them.
     texts = ["Quasimodo q@mail.example " + prose(i, 30) for i in range(6)] + [prose(i + 50, 30) + " e@mail.example Esmeralda" for i in range(6)]
