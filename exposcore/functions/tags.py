@@ -88,10 +88,16 @@ def outdoor_lists(documented: bool) -> dict[str, list[str]]:
 
 def is_outdoor(documented: bool = False) -> Column:
     """Null building, null boundary, and a matching outdoor tag."""
-    lists = outdoor_lists(documented)
+    rule = matches_outdoor(outdoor_lists(documented))
+    if documented:
+        return rule
+    prefix = F.coalesce(F.col("landuse").startswith(OUTDOOR_LANDUSE_PREFIX), F.lit(False))
+    return rule | (F.col("building").isNull() & F.col("boundary").isNull() & prefix)
+
+
+def matches_outdoor(lists: dict[str, list[str]]) -> Column:
+    """Null building, null boundary, and a tag with one of its listed values or any ``natural`` tag."""
     conds = [F.coalesce(F.col(k).isin(v), F.lit(False)) for k, v in lists.items()]
-    if not documented:
-        conds.append(F.coalesce(F.col("landuse").startswith(OUTDOOR_LANDUSE_PREFIX), F.lit(False)))
     conds.append(F.col("natural").isNotNull())
     return F.col("building").isNull() & F.col("boundary").isNull() & _any(conds)
 

@@ -70,12 +70,19 @@ def time_factor(ts: F.Column) -> F.Column:
     return F.when(rush, F.lit(RUSH_FACTOR)).when(is_night(ts), F.lit(NIGHT_FACTOR)).otherwise(F.lit(1.0))
 
 
+def combined_conditions(conditions: DataFrame) -> DataFrame:
+    """One factor per area and hour: traffic times weather, repeated rows once, unmeasured ones left out."""
+    once = conditions.groupBy(AREA, "hour_start", "kind").agg(F.max("factor").alias("factor"))
+    return once.groupBy(AREA, "hour_start").agg(F.product("factor").alias("factor"))
+
+
 def adjusted_daily_scores(
     stays: DataFrame, registry: DataFrame, conditions: DataFrame | None = None, limit: float = scoring.MAX_SCORE
 ) -> DataFrame:
     """Per-stay weights times context factors, summed per area and day, times
     ratio, rounded half up and capped. ``conditions`` (neighbourhood_id,
-    hour_start, factor) adds external factors such as traffic or weather."""
+    hour_start, factor; one row per area and hour) adds external factors such
+    as traffic or weather; where it has none, they count as 1."""
     s = stays.withColumn("factor", time_factor(F.col("start_ts")))
     if conditions is not None:
         c = conditions.select(AREA, "hour_start", F.col("factor").alias("_cf"))

@@ -171,14 +171,17 @@ def outdoor_totals(outermost: DataFrame) -> DataFrame:
     )
 
 
-def person_area_ratio(outdoor: Column, commercial: Column, house: Column) -> Column:
-    """(0.5 outdoor + 0.25 commercial + 0.3 house) / (outdoor + commercial + house),
-    null when the total is 0. It lies in [0.25, 0.5]."""
-    num = (
-        F.lit(OUTDOOR_WEIGHT) * outdoor.cast("double")
-        + F.lit(COMMERCIAL_WEIGHT) * commercial.cast("double")
-        + F.lit(HOUSE_WEIGHT) * house.cast("double")
-    )
+def person_area_ratio(
+    outdoor: Column,
+    commercial: Column,
+    house: Column,
+    weights: tuple[float | Column, float | Column, float | Column] = (OUTDOOR_WEIGHT, COMMERCIAL_WEIGHT, HOUSE_WEIGHT),
+) -> Column:
+    """Mean of the ``weights`` of outdoor, commercial and house surface, by surface:
+    (0.5 outdoor + 0.25 commercial + 0.3 house) / (outdoor + commercial + house)
+    unless others are given; null when the total is 0."""
+    w = [x if isinstance(x, Column) else F.lit(x) for x in weights]
+    num = w[0] * outdoor.cast("double") + w[1] * commercial.cast("double") + w[2] * house.cast("double")
     total = (outdoor + commercial + house).cast("double")
     return F.when(total != 0, num / total)
 

@@ -3,25 +3,28 @@
 ``Refresh`` flags areas with children, recomputes the ratio of
 every small area, registers each newly discovered division once and
 stores parent-to-descendant links. Both tables are written as new
-snapshots, never in place, and the job's later steps read the committed
-snapshots back, so a stopped run leaves the previous ones current and a
-rerun on its own output adds nothing.
+snapshots, never in place, and become current together, so a stopped run
+leaves the previous ones current and a rerun on its own output adds nothing.
+``continue_analysis`` starts from what the last run left and scores only
+the days that reports arrived for since.
 """
 
 from __future__ import annotations
 
 import datetime
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposcore.operators import hierarchy as hi
 from exposcore.operators import scores as sc
 from exposcore.operators.landuse import AREA_KEY, registry_osm_id
 from exposcore.plans import areas
-from exposcore.plans.scoring import read_score_log, write_daily_score_log
+from exposcore.plans.scoring import marks_of_logged_days, read_score_log, write_daily_score_log
 from exposcore.sources import schemas, tables
+from exposcore.sources.dumps import import_dumps
 
 REGISTRY_COLUMNS = schemas.NEIGHBOURHOODS.fieldNames()
 
@@ -34,7 +37,8 @@ def refreshed_registry(
     reg = registry.withColumn("_osm", registry_osm_id())
     held = reg.select(F.col("_osm").alias("osm_id")).filter(F.col("osm_id").isNotNull()).distinct()
     new_osm = h.edges.select(F.col("child_osm_id").alias("osm_id")).distinct().join(held, "osm_id", "left_anti")
-    new = new_osm.join(flags, "osm_id", "left").join(hi.lowest_part_names(tables.read_osm_polygons(spark, src_dir)), "osm_id", "left")
+    parts = tables.read_osm_polygons(spark, src_dir).join(new_osm, "osm_id", "left_semi")
+    new = new_osm.join(flags, "osm_id", "left").join(hi.lowest_part_names(parts), "osm_id", "left")
 
     # Ratios of the small areas, old and new, computed once per map id.
     small_old = reg.filter((F.col("is_big") == F.lit(False)) & F.col("_osm").isNotNull()).select(F.col("_osm").alias(AREA_KEY))
@@ -84,21 +88,32 @@ def area_links(registry: DataFrame, stored_links: DataFrame, edges: DataFrame) -
 
 
 class Refresh:
-    """One refresh of the registry and links, written as snapshots under ``out_dir``."""
+    """One refresh of the registry and links, written as snapshots under ``out_dir``.
 
-    def __init__(self, spark: SparkSession, src_dir: str, out_dir: str | None = None, documented: bool = False):
+    It starts from the registry and links given, by default those in
+    ``src_dir``. With a ``release``, the snapshots are part of that and
+    become current when its owner commits it."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        src_dir: str,
+        out_dir: str | None = None,
+        documented: bool = False,
+        registry: DataFrame | None = None,
+        links: DataFrame | None = None,
+        release: tables.Release | None = None,
+    ):
         self.spark = spark
-        self.out_dir = out_dir or tables.job_dir(spark, "refresh")
-        self.registry_dir = os.path.join(self.out_dir, "neighbourhoods")
-        self.links_dir = os.path.join(self.out_dir, "area_links")
-        self.stored = tables.read_neighbourhoods(spark, src_dir)
+        self.out_dir = release.folder if release else out_dir or tables.job_dir(spark, "refresh")
+        self.stored = tables.read_neighbourhoods(spark, src_dir) if registry is None else registry
         self.h = areas.Hierarchy(spark, src_dir, self.stored)
-        new_registry = refreshed_registry(spark, src_dir, self.stored, self.h, documented)
-        tables.write_snapshot(new_registry, self.registry_dir)
-        self.registry = tables.read_snapshot(spark, self.registry_dir, schemas.NEIGHBOURHOODS)
-        links = area_links(self.registry, tables.read_area_links(spark, src_dir), self.h.edges)
-        tables.write_snapshot(links, self.links_dir)
-        self.links = tables.read_snapshot(spark, self.links_dir)
+        writes = release or tables.Release(spark, self.out_dir)
+        self.registry = writes.write(refreshed_registry(spark, src_dir, self.stored, self.h, documented), "neighbourhoods")
+        links = tables.read_area_links(spark, src_dir) if links is None else links
+        self.links = writes.write(area_links(self.registry, links, self.h.edges), "area_links")
+        if release is None:
+            writes.commit()
 
 
 def refresh_areas(spark: SparkSession, src_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -164,7 +179,7 @@ def subtree_daily_scores(spark: SparkSession, src_dir: str) -> DataFrame:
 def run_analysis(
     spark: SparkSession,
     src_dir: str,
-    run_date: datetime.date | str | None = "2026-03-16",
+    run_date: datetime.date | str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """The scheduled run: refresh the registry, score all history with the
@@ -191,5 +206,77 @@ def run_analysis_documented(spark: SparkSession, src_dir: str, out_dir: str | No
     reports = tables.read_reports(spark, src_dir)
     daily = sc.per_stay_scores(reports, r.registry, daily=True)
     log_dir = os.path.join(r.out_dir, "daily_score_log")
-    write_daily_score_log(daily, log_dir)
+    write_daily_score_log(daily.unionByName(marks_of_logged_days(spark, log_dir), allowMissingColumns=True), log_dir)
     return read_score_log(spark, log_dir).select("neighbourhood_id", "date", "score")
+
+
+def _on_days(column: str, days: list[datetime.date]) -> Column:
+    """Whether a time lies on one of these days, as ranges that a scan can skip by."""
+    ranges: list[list[datetime.date]] = []
+    for day in sorted(days):
+        if ranges and ranges[-1][1] == day:
+            ranges[-1][1] += datetime.timedelta(days=1)
+        else:
+            ranges.append([day, day + datetime.timedelta(days=1)])
+    at = lambda day: F.lit(day.isoformat()).cast("timestamp_ntz")
+    return reduce(lambda a, b: a | b, [(F.col(column) >= at(a)) & (F.col(column) < at(b)) for a, b in ranges], F.lit(False))
+
+
+def continue_analysis(spark: SparkSession, src_dir: str, state_dir: str, reports: DataFrame | None = None) -> DataFrame:
+    """One documented run that goes on from the last one in ``state_dir``.
+
+    The first run reads the registry and links of ``src_dir`` and scores every
+    day. Later ones start from what the last left there and score only days
+    on which reports fall that arrived since, known by their higher ids; late
+    reports so reach old days. A day whose stays are all gone loses its rows;
+    other days keep theirs. Registry, links and log become current together
+    when everything is written: a run that stops earlier changes nothing and
+    can simply be started again. Returns the whole log, as ``daily_log`` does.
+    """
+    last = tables.release_notes(spark, state_dir)
+    registry = links = None
+    if last:
+        registry = tables.read_snapshot(spark, os.path.join(state_dir, "neighbourhoods"), schemas.NEIGHBOURHOODS)
+        links = tables.read_snapshot(spark, os.path.join(state_dir, "area_links"))
+    last = last or {"run": 0, "last_report": None, "days": {}}
+    reports = tables.read_reports(spark, src_dir) if reports is None else reports
+
+    new = reports if last["last_report"] is None else reports.filter(F.col("id") > last["last_report"])
+    newest = new.agg(F.max("id")).first()[0]
+    # One row per day that something arrived for.
+    days = [r["day"] for r in new.select(F.to_date("ts").alias("day")).filter("day is not null").distinct().collect()]
+
+    release = tables.Release(spark, state_dir)
+    r = Refresh(spark, src_dir, documented=True, registry=registry, links=links, release=release)
+    run = last["run"] + 1
+    scores = sc.per_stay_scores(reports.filter(_on_days("ts", days)), r.registry, daily=True)
+    scores = release.write(scores.select("neighbourhood_id", "score", "date", F.lit(run).alias("run")).repartition("date"), "score_log")
+    written = {x["date"].isoformat(): release.name for x in scores.select("date").distinct().collect()}
+    kept = {day: name for day, name in last["days"].items() if datetime.date.fromisoformat(day) not in days}
+    release.commit({"run": run, "last_report": newest if newest is not None else last["last_report"], "days": kept | written})
+    return daily_log(spark, state_dir)
+
+
+def daily_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The daily score log that ``continue_analysis`` keeps: neighbourhood_id,
+    date, score and the number of the run that wrote the row."""
+    notes = tables.release_notes(spark, state_dir) or {"days": {}}
+    schema = "neighbourhood_id long, score double, date date, run int"
+    by_write: dict[str, list[str]] = {}
+    for day, name in notes["days"].items():
+        by_write.setdefault(name, []).append(day)
+    parts = [
+        spark.read.schema(schema).parquet(os.path.join(state_dir, "score_log", name)).filter(F.col("date").isin([datetime.date.fromisoformat(d) for d in days]))
+        for name, days in sorted(by_write.items())
+    ]
+    return reduce(DataFrame.union, parts, spark.createDataFrame([], schema)).select("neighbourhood_id", "date", "score", "run")
+
+
+def run_from_dumps(
+    spark: SparkSession, dump_dir: str, run_date: datetime.date | str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """``run_analysis`` from text dumps of the two databases. Returns the rows
+    added to the score log under the database's own column names."""
+    out_dir = out_dir or tables.job_dir(spark, "dumps")
+    rows = run_analysis(spark, import_dumps(spark, dump_dir, os.path.join(out_dir, "imported")), run_date, out_dir)
+    return rows.select(F.col("neighbourhood_id").alias("NeighbourhoodId"), F.col("score").alias("Score"), F.col("date").cast("timestamp_ntz").alias("Date"))

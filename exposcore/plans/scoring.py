@@ -132,6 +132,15 @@ def read_score_log(spark: SparkSession, log_dir: str) -> DataFrame:
     return spark.read.schema(schemas.SCORE_LOG).parquet(log_dir).filter(F.col(AREA).isNotNull())
 
 
+def marks_of_logged_days(spark: SparkSession, log_dir: str) -> DataFrame:
+    """A row without an area for every day in the log, so that writing it with
+    new scores also replaces the days that have no scores any more."""
+    if not tables.exists(spark, log_dir):
+        return spark.createDataFrame([], "date date")
+    days = [r["date"] for r in spark.read.schema(schemas.SCORE_LOG).parquet(log_dir).select("date").distinct().collect()]
+    return spark.createDataFrame([(day,) for day in days], "date date")
+
+
 def score_log_for_date(
     spark: SparkSession, src_dir: str, day: datetime.date | str = "2026-03-10", log_dir: str | None = None
 ) -> DataFrame:
@@ -170,12 +179,14 @@ def home_area_exclusion(spark: SparkSession, src_dir: str) -> DataFrame:
     return scored.select(AREA, "date", score.alias("score"))
 
 
-def context_adjusted_scores(spark: SparkSession, src_dir: str, conditions: DataFrame | None = None) -> DataFrame:
+def context_adjusted_scores(spark: SparkSession, src_dir: str) -> DataFrame:
     """Documented daily scores with each stay weighted by when it started
-    (weekday rush hours count more, nights less) and, when given, by
-    per-area hourly conditions such as traffic or weather."""
+    (weekday rush hours count more, nights less) and by the traffic and
+    weather in its area in that hour."""
     from exposcore.operators import context
 
+    conditions = context.combined_conditions(tables.read_table(spark, src_dir, "conditions"))
+
     reports = tables.read_reports(spark, src_dir)
     s = st.stays(reports, daily=True)
     return context.adjusted_daily_scores(s, tables.read_neighbourhoods(spark, src_dir), conditions)

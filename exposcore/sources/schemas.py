@@ -86,6 +86,31 @@ SCORE_LOG = T.StructType(
     ]
 )
 
+CONDITIONS = T.StructType(
+    [
+        T.StructField("neighbourhood_id", T.LongType()),
+        T.StructField("hour_start", T.TimestampNTZType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("factor", T.DoubleType()),
+    ]
+)
+
+# Names of tables and columns in the scoring system's and the map's databases, where they differ from ours.
+DATABASE_TABLES = {
+    "reports": "Reports",
+    "neighbourhoods": "Neighbourhoods",
+    "area_links": "ChildParents",
+    "osm_polygons": "planet_osm_polygon",
+    "osm_points": "planet_osm_point",
+}
+DATABASE_COLUMNS = {
+    "reports": {"user_id": "UserId", "neighbourhood_id": "NeighbourhoodId", "ts": "Timestamp"},
+    "neighbourhoods": {"has_children": "HasChilds", "live_count": "LiveCount", "osm_id": "OSMId", "is_relation": "IsRelation", "is_big": "IsBig"},
+    "area_links": {"parent_id": "ParentsId", "child_id": "ChildsId"},
+    "osm_polygons": {"rings": "way"},
+    "osm_points": {"x": "way", "y": "way"},
+}
+
 TABLES = {
     "reports": REPORTS,
     "neighbourhoods": NEIGHBOURHOODS,
@@ -93,4 +118,5 @@ TABLES = {
     "osm_points": OSM_POINTS,
     "area_links": AREA_LINKS,
     "app_users": APP_USERS,
+    "conditions": CONDITIONS,
 }

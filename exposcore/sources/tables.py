@@ -9,6 +9,8 @@ readable and a reader never sees a half-written table.
 
 from __future__ import annotations
 
+import datetime
+import json
 import os
 import uuid
 
@@ -85,6 +87,22 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+#: Ending of snapshots that count only once their release is committed.
+JOINT = "-joint"
+RELEASES = "_releases"
+
+
+def _snapshot_name() -> str:
+    """A name that sorts behind those of all earlier snapshots."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new snapshot of the table kept in ``table_dir``.
 
@@ -93,10 +111,7 @@ def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None
     ``_SUCCESS`` marker exists); a stopped write is never read, and the
     previous snapshot stays current. Returns the snapshot path.
     """
-    import datetime
-
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    snap = os.path.join(table_dir, f"snapshot-{stamp}-{uuid.uuid4().hex[:8]}")
+    snap = os.path.join(table_dir, _snapshot_name())
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -116,12 +131,52 @@ def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     for name in names:
         if not name.startswith("snapshot-"):
             continue
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(table_dir, name, "_SUCCESS"))
-        if fs.exists(marker):
+        markers = [os.path.join(table_dir, name, "_SUCCESS")]
+        if name.endswith(JOINT):
+            markers.append(os.path.join(os.path.dirname(table_dir.rstrip("/")), RELEASES, name))
+        if all(fs.exists(_fs(spark, m)[1]) for m in markers):
             return os.path.join(table_dir, name)
     return None
 
 
+class Release:
+    """Snapshots of several tables in one folder that become current together.
+
+    ``write`` stores a table's snapshot beside its earlier ones, where readers
+    do not see it yet. ``commit`` then creates the one file that makes all of
+    them current. A run that stops before leaves the last release as it was."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.name = spark, folder, _snapshot_name() + JOINT
+
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        """Write ``df`` as the table's snapshot of this release and read it back."""
+        path = os.path.join(self.folder, table, self.name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def commit(self, notes: dict | None = None) -> None:
+        """Make everything written current, with ``notes`` for whoever reads it next."""
+        fs, marker = _fs(self.spark, os.path.join(self.folder, RELEASES, self.name))
+        # Written under another name first: the marker is never seen half-written.
+        draft = _fs(self.spark, os.path.join(self.folder, RELEASES, f".{self.name}"))[1]
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(notes or {}).encode()))
+        out.close()
+        if not fs.rename(draft, marker):
+            raise OSError(f"could not commit {marker.toString()}")
+
+
+def release_notes(spark: SparkSession, folder: str) -> dict | None:
+    """Notes of the last committed release in ``folder``; None before the first."""
+    fs, path = _fs(spark, os.path.join(folder, RELEASES))
+    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+    names = [n for n in names if n.startswith("snapshot-")]
+    if not names:
+        return None
+    return json.loads(spark.read.text(os.path.join(folder, RELEASES, max(names)), wholetext=True).first()[0])
+
+
 def read_snapshot(spark: SparkSession, table_dir: str, schema=None) -> DataFrame:
     path = current_snapshot(spark, table_dir)
     if path is None:
@@ -161,6 +216,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def named_columns(df: DataFrame, name: str) -> dict[str, str]:
+    """Where ``df`` has the columns of an input table: under our names or the
+    databases' own, in any order and case. Names what is missing."""
+    there, found, missing = {c.lower(): c for c in df.columns}, {}, []
+    for column in schemas.TABLES[name].fieldNames():
+        other = schemas.DATABASE_COLUMNS.get(name, {}).get(column, column)
+        hit = there.get(column.lower(), there.get(other.lower()))
+        if hit is None:
+            missing.append(other)
+        found[column] = hit
+    if missing:
+        raise ValueError(f"{schemas.DATABASE_TABLES.get(name, name)} has no column {', '.join(missing)}")
+    return found
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the names and types of an input table."""
+    found = named_columns(df, name)
+    return df.select(*[df[f"`{found[f.name]}`"].cast(f.dataType).alias(f.name) for f in schemas.TABLES[name].fields])
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -173,6 +249,7 @@ def read_jdbc_table(
 ) -> DataFrame:
     """Read one input table from a database over JDBC, split on ``id_column``
     into ``partitions`` parallel range reads, and cast to the declared schema.
+    Columns may have our names or the databases' own (``schemas.DATABASE_COLUMNS``).
 
     ``bounds`` (lowest, highest id) spreads the reads; without it the table
     is read by a single connection. The JDBC driver must be on the classpath.
@@ -186,6 +263,4 @@ def read_jdbc_table(
         df = spark.read.jdbc(
             url, source, column=id_column, lowerBound=lo, upperBound=hi + 1, numPartitions=partitions, properties=props
         )
-    schema = schemas.TABLES[name]
-    lowered = {c.lower(): c for c in df.columns}
-    return df.select(*[df[lowered[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return conform(df, name)
