@@ -61,6 +61,34 @@ def mine(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence:
     return materialize(rules.select(F.col("antecedent").alias("tokens"), F.substr("consequent", F.lit(9)).alias("verdict"), "confidence", "support"))
 
 
+def prune(mined: DataFrame) -> DataFrame:
+    """The mined rules without those that never decide.
+
+    A rule is idle if some of its tokens alone give the same verdict at least
+    as surely: that rule covers all its URLs and has at least its support."""
+    rules = mined.withColumn("tokens", F.array_sort("tokens"))
+    parts = rules.select(F.col("tokens").alias("part"), F.col("verdict").alias("same"), F.col("confidence").alias("sure"), F.col("tokens")[0].alias("token"))
+    idle = (
+        rules.select("tokens", "verdict", "confidence", F.explode("tokens").alias("token"))
+        .join(parts, "token")
+        .filter((F.col("verdict") == F.col("same")) & (F.col("sure") >= F.col("confidence")) & (F.size("part") < F.size("tokens")))
+        .filter(F.size(F.array_except("part", "tokens")) == 0)
+    )
+    return rules.join(idle.select("tokens", "verdict").distinct(), ["tokens", "verdict"], "left_anti")
+
+
+def best_mined(urls: DataFrame, mined: DataFrame) -> DataFrame:
+    """``url`` and ``mined``, the surest rule all of whose tokens it has: confidence, support, verdict.
+
+    Every rule is looked up under its rarest token only."""
+    common = urls.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("urls"))
+    placed = mined.select("*", F.explode("tokens").alias("token")).join(common, "token")
+    index = placed.groupBy("tokens", "verdict", "confidence", "support").agg(F.min_by("token", F.struct("urls", "token")).alias("token"))
+    index = materialize(index.select("token", F.col("tokens").alias("needed"), F.struct("confidence", "support", "verdict").alias("mined")))
+    met = urls.select("url", "tokens", F.explode("tokens").alias("token")).join(index, "token").filter(F.size(F.array_except("needed", "tokens")) == 0)
+    return met.groupBy("url").agg(F.max("mined").alias("mined"))
+
+
 def judge(urls: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``host``, ``path``, ``rule`` and ``verdict`` of every distinct ``url``.
 
@@ -70,10 +98,8 @@ def judge(urls: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     known = urls.select("url").distinct().select("url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     known = known.withColumn("rule", explicit_rule(rules)).withColumn("tokens", _tokens())
     known = materialize(known.withColumn("verdict", F.element_at(F.create_map(*[F.lit(x) for rule in rules.items() for x in rule]), F.col("rule"))))
-    mined = mine(known.filter("rule is not null"))
-    mined = mined.select(F.struct("confidence", "support", F.size("tokens").alias("size"), "tokens", "verdict").alias("mined"), F.explode("tokens").alias("token"))
-    met = known.filter("rule is null").select("url", F.explode("tokens").alias("token")).join(mined, "token").groupBy("url", "mined").count()
-    best = met.filter("count = mined.size").groupBy("url").agg(F.max("mined").alias("mined"))
+    mined = prune(mine(known.filter("rule is not null")))
+    best = best_mined(known.filter("rule is null"), mined)
     found = known.join(best, "url", "left")
     return found.select("url", "host", "path", "rule", F.coalesce("verdict", "mined.verdict", F.lit(DEFAULT)).alias("verdict"))
 
