@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -46,10 +47,24 @@ COMMON = 2048
 MAX_BROADCAST = 2_000_000
 #: Linking rounds before the remaining pairs are compared.
 ROUNDS = 2
+#: Bytes of texts that a Python worker gets at once.
+BATCH_BYTES = 4 << 20
 #: Columns of a set's parity sketch, 64 bits each.
 SKETCH = [f"bits{i}" for i in range(8)]
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python workers in small batches, whatever the session's limit for rows is."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _sets(docs: DataFrame) -> DataFrame:
     """One pass over the texts: a row for every document with its set's size
     and digest, and rows with each task's share of the frequency table."""
@@ -57,12 +72,13 @@ def _sets(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << TABLE_BITS, np.uint32)
         for batch in batches:
-            sets = [shingle_set(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            for s in sets:
-                counts[s >> np.uint64(64 - TABLE_BITS)] += np.uint32(1)
-            n = len(sets)
+            sizes, digests, n = [], [], batch.num_rows
+            for text in batch.column("text").cast(pa.binary()):
+                shingles = shingle_set(text.as_py())
+                counts[shingles >> np.uint64(64 - TABLE_BITS)] += np.uint32(1)
+                sizes.append(len(shingles)), digests.append(digest(shingles))
             yield pa.RecordBatch.from_pydict(
-                {"doc": batch.column("doc"), "n": pa.array([len(s) for s in sets], pa.int64()), "digest": pa.array([digest(s) for s in sets], pa.binary()), "slice": pa.nulls(n, pa.int32()), "counts": pa.nulls(n, pa.binary())}
+                {"doc": batch.column("doc"), "n": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()), "slice": pa.nulls(n, pa.int32()), "counts": pa.nulls(n, pa.binary())}
             )
         if counts.any():
             parts = [zlib.compress(c.tobytes(), 1) for c in np.minimum(counts, 65535).astype(np.uint16).reshape(SLICES, -1)]
@@ -70,7 +86,8 @@ def _sets(docs: DataFrame) -> DataFrame:
                 {"doc": pa.nulls(SLICES, pa.int64()), "n": pa.nulls(SLICES, pa.int64()), "digest": pa.nulls(SLICES, pa.binary()), "slice": pa.array(range(SLICES), pa.int32()), "counts": pa.array(parts, pa.binary())}
             )
 
-    return materialize(docs.mapInArrow(read, "doc long, n long, digest binary, slice int, counts binary"))
+    with _small_batches(docs.sparkSession):
+        return materialize(docs.mapInArrow(read, "doc long, n long, digest binary, slice int, counts binary"))
 
 
 def _frequencies(sets: DataFrame) -> np.ndarray:
@@ -128,8 +145,8 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             needs, rests, rare, common, sketches = [], [], [], [], np.zeros((batch.num_rows, len(SKETCH)), np.int64)
-            for at, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                shingles = shingle_set(text)
+            for at, text in enumerate(batch.column("text").cast(pa.binary())):
+                shingles = shingle_set(text.as_py())
                 sketches[at] = sketch(shingles)
                 if len(shingles) == 0:
                     needs.append(0), rests.append(0), rare.append([]), common.append([])
@@ -142,7 +159,8 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
             columns = {"doc": batch.column("doc"), "need": pa.array(needs, pa.int32()), "rest": pa.array(rests, pa.int32()), "rare": pa.array(rare, kind), "common": pa.array(common, kind)}
             yield pa.RecordBatch.from_pydict(columns | {name: pa.array(bits) for name, bits in zip(SKETCH, sketches.T)})
 
-    return docs.mapInArrow(read, f"doc long, need int, rest int, rare array<long>, common array<long>, {', '.join(f'{name} long' for name in SKETCH)}")
+    with _small_batches(docs.sparkSession):
+        return materialize(docs.mapInArrow(read, f"doc long, need int, rest int, rare array<long>, common array<long>, {', '.join(f'{name} long' for name in SKETCH)}"))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -156,13 +174,14 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         known = lru_cache(maxsize=64)(shingle_set)
         for batch in batches:
             good = []
-            for x, y in zip(batch.column("text_a").cast(pa.binary()).to_pylist(), batch.column("text_b").cast(pa.binary()).to_pylist()):
-                x, y = shingle_set(x), known(y)
+            for x, y in zip(batch.column("text_a").cast(pa.binary()), batch.column("text_b").cast(pa.binary())):
+                x, y = shingle_set(x.as_py()), known(y.as_py())
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * both >= SIMILARITY * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    return materialize(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
+    with _small_batches(docs.sparkSession):
+        return materialize(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,10 +200,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     equal = materialize(sets.join(classes, "digest").filter("doc != first").select(F.col("doc").alias("a"), F.col("first").alias("b")))
 
     kept = docs.filter("doc is not null").join(equal.select(F.col("a").alias("doc")), "doc", "left_anti")
-    prefixes = materialize(_prefixes(kept, frequencies))
+    prefixes = _prefixes(kept, frequencies)
     # Rows that share an id have a sketch only where they agree.
     sketches = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in SKETCH]
-    needs = prefixes.groupBy("doc").agg(F.min("need").alias("need"), F.max("rest").alias("rest"), *sketches).join(sets.groupBy("doc").agg(F.min("n").alias("low"), F.max("n").alias("high")), "doc")
+    sketches = prefixes.groupBy("doc").agg(*sketches)
+    needs = prefixes.groupBy("doc").agg(F.min("need").alias("need"), F.max("rest").alias("rest")).join(sets.groupBy("doc").agg(F.min("n").alias("low"), F.max("n").alias("high")), "doc")
     # Shingles are in their global order, the common ones last.
     rare = prefixes.select("doc", F.posexplode("rare").alias("at", "shingle"))
     rare = rare.withColumn("shared", F.count("*").over(Window.partitionBy("shingle")) > 1).filter("shared").drop("shared")
@@ -193,7 +213,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found, used = components(equal), None
     for _ in range(ROUNDS):
-        open_ = materialize(_connecting(postings.drop(*SKETCH), found))
+        open_ = materialize(_connecting(postings, found))
         typical = open_.groupBy("doc").agg(F.count("*").alias("open"))
         if used is not None:
             typical = typical.join(used, "doc", "left_anti")
@@ -205,7 +225,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         tried = best.select(F.col("b").alias("doc")).distinct()
         used = tried if used is None else used.union(tried)
 
-    open_ = materialize(_connecting(postings, found))
+    open_ = materialize(_connecting(postings, found).join(sketches, "doc"))
     a, b = open_.alias("a"), open_.alias("b")
     fits = (F.col("a.component") < F.col("b.component")) & _can_meet("a", "b") & _alike("a", "b")
     enough = _reachable(F.count("*"), F.min("a.low"), F.min("b.low"), F.max("a.rest"), F.max("b.rest")) & (F.count("*") >= F.min(F.least("a.need", "b.need")))

@@ -199,3 +199,28 @@ def test_toxicity_on_unseen_documents(spark):
     rows = spark.createDataFrame([(i, t, int(i % 4 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, label int")
     scored = toxicity.score(rows.filter("doc_id >= 300").drop("label"), rows.filter("doc_id < 300")).collect()
     assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in scored]) > 0.95
+
+
+def test_pruned_url_rules_give_the_same_verdicts(spark):
+    rng = random.Random(9)
+    urls = [f"http://{rng.choice(['a', 'b.a', 'c'])}.{rng.choice(['net', 'org', 'example.com', 'example.net'])}/{rng.choice(['en', 'de', 'fr'])}/{rng.choice('xyz')}/{i % 40}" for i in range(600)]
+    known = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_rules.host(F.col("url")).alias("host"), url_rules.path(F.col("url")).alias("path"))
+    known = known.withColumn("rule", url_rules.explicit_rule(url_rules.RULES)).withColumn("tokens", url_rules._tokens())
+    mined = url_rules.mine(known.filter("rule is not null").withColumn("verdict", F.when(F.startswith("path", F.lit("/de")) | F.contains("path", F.lit("/x")), "block").otherwise("allow")))
+    rules = [(set(r["tokens"]), (r["confidence"], r["support"], r["verdict"])) for r in mined.collect()]
+    pruned = url_rules.prune(mined)
+    assert 0 < pruned.count() < len(rules) / 3
+    got = {r["url"]: tuple(r["mined"]) for r in url_rules.best_mined(known, pruned).collect()}
+    for row in known.collect():
+        want = max((found for tokens, found in rules if tokens <= set(row["tokens"])), default=None)
+        assert got.get(row["url"]) == want
+
+
+def test_capitals_and_clashing_columns(spark):
+    capitals = toxicity.FEATURES.index("capitals")
+    for text, share in [("äöü", 0), ("äöü" * 500, 0), ("ÄbC", 2 / 3), ("ÄbC" * 500, 2 / 3), ("漢字ß", 0)]:
+        assert toxicity.features(text, frozenset())[capitals] == share
+    rows = spark.createDataFrame([(i, prose(i, 20), int(i % 2 == 0), 7, "f", "r") for i in range(60)], "doc_id long, text string, label int, length int, features string, row string")
+    scored = toxicity.score(rows.drop("label"), rows.select("text", "label"))
+    assert scored.columns == ["doc_id", "length", "features", "row", "score"] and scored.filter("length = 7 and features = 'f' and row = 'r'").count() == 60
+    assert toxicity.score(rows.drop("label"), rows.select("text", "label").limit(0)).filter("score = 0").count() == 60
