@@ -43,7 +43,7 @@ TABLE_BITS = 22
 SLICES = 64
 #: Shingles in more documents than this are known to be shared without looking at all their postings together.
 COMMON = 2048
-#: Ids that may be broadcast to pick out texts; more are joined by a shuffle.
+#: Rows of ids that may be broadcast; more are joined by a shuffle.
 MAX_BROADCAST = 2_000_000
 #: Linking rounds before the remaining pairs are compared.
 ROUNDS = 2
@@ -163,10 +163,15 @@ def _prefixes(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
         return materialize(docs.mapInArrow(read, f"doc long, need int, rest int, rare array<long>, common array<long>, {', '.join(f'{name} long' for name in SKETCH)}"))
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """``ids``, to be broadcast if they are few enough."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST else ids
+
+
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of documents whose sets are similar enough, from their whole texts."""
     needed = materialize(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct())
-    texts = docs.join(F.broadcast(needed) if needed.count() <= MAX_BROADCAST else needed, "doc", "left_semi")
+    texts = docs.join(_sent(needed), "doc", "left_semi")
     first = texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
 
@@ -203,21 +208,21 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     prefixes = _prefixes(kept, frequencies)
     # Rows that share an id have a sketch only where they agree.
     sketches = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in SKETCH]
-    sketches = prefixes.groupBy("doc").agg(*sketches)
-    needs = prefixes.groupBy("doc").agg(F.min("need").alias("need"), F.max("rest").alias("rest")).join(sets.groupBy("doc").agg(F.min("n").alias("low"), F.max("n").alias("high")), "doc")
+    needs = prefixes.groupBy("doc").agg(F.min("need").alias("need"), F.max("rest").alias("rest"), *sketches).join(sets.groupBy("doc").agg(F.min("n").alias("low"), F.max("n").alias("high")), "doc")
+    needs = materialize(needs)
     # Shingles are in their global order, the common ones last.
     rare = prefixes.select("doc", F.posexplode("rare").alias("at", "shingle"))
     rare = rare.withColumn("shared", F.count("*").over(Window.partitionBy("shingle")) > 1).filter("shared").drop("shared")
     common = prefixes.select("doc", F.size("rare").alias("before"), F.posexplode("common").alias("at", "shingle"))
-    postings = materialize(rare.union(common.select("doc", F.col("before") + F.col("at"), "shingle")).join(needs, "doc"))
+    postings = materialize(rare.union(common.select("doc", F.col("before") + F.col("at"), "shingle")))
 
     found, used = components(equal), None
     for _ in range(ROUNDS):
-        open_ = materialize(_connecting(postings, found))
-        typical = open_.groupBy("doc").agg(F.count("*").alias("open"))
-        if used is not None:
-            typical = typical.join(used, "doc", "left_anti")
-        hubs = open_.join(typical, "doc").groupBy("shingle").agg(F.max_by(F.struct("doc", "component", "low", "high", "rest", "at", "rank"), F.struct("open", "doc")).alias("hub"))
+        open_ = materialize(_connecting(postings, found).join(needs.drop("need", *SKETCH), "doc"))
+        # A shingle within one component stays within one: later rounds need no other postings.
+        postings = open_.select("doc", "at", "shingle")
+        typical = open_ if used is None else open_.join(_sent(used), "doc", "left_anti")
+        hubs = typical.groupBy("shingle").agg(F.max_by(F.struct("doc", "component", "low", "high", "rest", "at", "rank"), F.struct("open", "doc")).alias("hub"))
         met = open_.alias("a").join(hubs, "shingle").filter(_can_meet("a", "hub") & (F.col("a.component") != F.col("hub.component"))).groupBy("doc", "low", "rest", F.struct("hub.doc", "hub.low", "hub.rest").alias("hub")).agg(F.count("*").alias("met"))
         met = met.filter(_reachable(F.col("met"), F.col("low"), F.col("hub.low"), F.col("rest"), F.col("hub.rest")))
         best = materialize(met.groupBy(F.col("doc").alias("a")).agg(F.max_by("hub.doc", F.struct("met", "hub.doc")).alias("b")))
@@ -225,7 +230,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         tried = best.select(F.col("b").alias("doc")).distinct()
         used = tried if used is None else used.union(tried)
 
-    open_ = materialize(_connecting(postings, found).join(sketches, "doc"))
+    open_ = materialize(_connecting(postings, found).join(needs, "doc"))
     a, b = open_.alias("a"), open_.alias("b")
     fits = (F.col("a.component") < F.col("b.component")) & _can_meet("a", "b") & _alike("a", "b")
     enough = _reachable(F.count("*"), F.min("a.low"), F.min("b.low"), F.max("a.rest"), F.max("b.rest")) & (F.count("*") >= F.min(F.least("a.need", "b.need")))
@@ -267,11 +272,12 @@ def _alike(a: str, b: str) -> Column:
 
 def _connecting(postings: DataFrame, found: DataFrame) -> DataFrame:
     """Postings of the shingles that occur in more than one component, with
-    the component and the shingle's rank among these in its document."""
-    rows = postings.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    the component, the shingle's rank among these in its document, and their number ``open``."""
+    rows = postings.join(_sent(found.withColumnRenamed("node", "doc")), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     between = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("shingle")
     rows = rows.join(between, "shingle", "left_semi")
-    return rows.withColumn("rank", F.row_number().over(Window.partitionBy("doc").orderBy("at")))
+    own = Window.partitionBy("doc")
+    return rows.withColumn("rank", F.row_number().over(own.orderBy("at"))).withColumn("open", F.count("*").over(own))
 
 
 def group_near_duplicates(spark: SparkSession, src_dir: str) -> DataFrame:
