@@ -6,9 +6,9 @@ centre and spread of the densest three quarters of the documents, and
 documents too far from it by Mahalanobis distance are rejected. Two plain
 rules reject documents that are too short or mostly repeat themselves.
 
-Everything is DataFrame expressions and aggregates. Strata are only ever
-aggregated, with partial sums before the shuffle, so one source may hold
-most of the documents.
+Everything is DataFrame expressions and aggregates. Strata are aggregated
+with partial sums before the shuffle, and what is known about them travels to
+the documents, not the other way round, so one source may hold most of them.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ CORE_SHARE = 0.75
 STEPS = 3
 #: Smallest stratum that gets an estimate of its own; smaller ones share that of their language, or of the corpus.
 MIN_STRATUM = 200
+#: Up to this many strata, their estimates are broadcast; more are joined with every large stratum dealt over ``SALTS`` tasks.
+FEW_STRATA = 50_000
+SALTS = 64
 #: Squared distance above which a document is rejected: nine standard deviations.
 MAX_DISTANCE = 81.0
 
@@ -108,9 +111,18 @@ def _level(lang: Column, source: Column, level: int) -> Column:
     return F.to_json(F.array(*parts))
 
 
-def _with_distance(stats: DataFrame, fits: DataFrame) -> DataFrame:
+def _beside(rows: DataFrame, strata: DataFrame, few: bool, key: str = "stratum", how: str = "inner") -> DataFrame:
+    """Rows joined to a table with one row per stratum, without gathering a stratum's rows in one task."""
+    if few:
+        return rows.join(F.broadcast(strata), key, how)
+    dealt = rows.withColumn("_salt", (F.monotonically_increasing_id() % SALTS).cast("int"))
+    copies = strata.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _with_distance(stats: DataFrame, fits: DataFrame, few: bool) -> DataFrame:
     """Squared Mahalanobis distance of each row to its stratum's fit, by forward substitution."""
-    joined = stats.join(fits, "stratum")
+    joined = _beside(stats, fits, few)
     for i, n in enumerate(NAMES):
         rest = F.col(n) - F.col(f"m_{i}")
         for k in range(i):
@@ -140,10 +152,10 @@ def _estimate(rows: DataFrame) -> DataFrame:
     return fits.drop(*[f"c_{j}_{i}" for i, j in pairs])
 
 
-def _core(rows: DataFrame) -> DataFrame:
+def _core(rows: DataFrame, few: bool) -> DataFrame:
     """The ``CORE_SHARE`` of every stratum's rows with the smallest distance."""
     limits = rows.groupBy("stratum").agg(F.percentile_approx("distance", CORE_SHARE, 10_000).alias("limit"))
-    return rows.join(limits, "stratum").filter("distance <= limit")
+    return _beside(rows, limits, few).filter("distance <= limit")
 
 
 def fit(stats: DataFrame) -> DataFrame:
@@ -159,14 +171,16 @@ def fit(stats: DataFrame) -> DataFrame:
     levels = F.array(*[_level(F.col("lang"), F.col("source"), k) for k in range(3)])
     rows = rows.select(F.explode(levels).alias("stratum"), *NAMES)
     sizes = rows.groupBy("stratum").count().filter((F.col("count") >= MIN_STRATUM) | (F.col("stratum") == '["all"]'))
-    rows = rows.join(sizes.select("stratum"), "stratum", "left_semi")
+    sizes = materialize(sizes.select("stratum"))
+    few = sizes.count() <= FEW_STRATA
+    rows = _beside(rows, sizes, few)
     middles = rows.groupBy("stratum").agg(*[F.percentile_approx(n, 0.5, 10_000).alias(f"m_{i}") for i, n in enumerate(NAMES)])
     start = F.lit(0.0)
     for i, n in enumerate(NAMES):
         start = start + F.pow((F.col(n) - F.col(f"m_{i}")) / F.lit(FEATURES[n][1]), 2)
-    fits = materialize(_estimate(_core(rows.join(middles, "stratum").withColumn("distance", start))))
+    fits = materialize(_estimate(_core(_beside(rows, middles, few).withColumn("distance", start), few)))
     for _ in range(STEPS):
-        fits = materialize(_estimate(_core(_with_distance(rows, fits))))
+        fits = materialize(_estimate(_core(_with_distance(rows, fits, few), few)))
     return fits
 
 
@@ -178,14 +192,14 @@ def judge(stats: DataFrame, fits: DataFrame) -> DataFrame:
     distance. An empty table gives an empty result.
     """
     columns = [c for c in stats.columns if c not in ("base_failed", "distance", "kept", "stratum")]
-    known = fits.select(F.col("stratum").alias("known"))
+    few = fits.count() <= FEW_STRATA
     rows = _features(stats.select(*[F.col(f"`{c}`") for c in columns]))
     for level in (2, 1):
-        name = _level(F.col("lang"), F.col("source"), level)
-        rows = rows.withColumn(f"s_{level}", name).join(known, F.col(f"s_{level}") == F.col("known"), "left")
-        rows = rows.withColumn(f"s_{level}", F.col("known")).drop("known")
+        name, known = f"s_{level}", fits.select(F.col("stratum").alias(f"s_{level}"), F.lit(True).alias("_known"))
+        rows = _beside(rows.withColumn(name, _level(F.col("lang"), F.col("source"), level)), known, few, name, "left")
+        rows = rows.withColumn(name, F.when(F.col("_known"), F.col(name))).drop("_known")
     rows = rows.withColumn("stratum", F.coalesce("s_2", "s_1", F.lit('["all"]')))
-    rows = _with_distance(rows, fits.unionByName(_no_fit(fits)))
+    rows = _with_distance(rows, fits.unionByName(_no_fit(fits)), few)
     failed = base_failed()
     return rows.select(
         *[F.col(f"`{c}`") for c in columns],
