@@ -53,7 +53,10 @@ class TokenTotals:
 
         ``inserted`` and ``deleted`` have the columns of ``KEYS`` and
         ``n_tokens``, one row per document. A revised document is in both,
-        deleted with its old count and inserted with the new one."""
+        deleted with its old count and inserted with the new one. At least
+        one of the two must be given; either may be empty."""
+        if inserted is None and deleted is None:
+            raise ValueError(f"batch {batch} has neither inserted nor deleted rows")
         signed = [rows.select(*KEYS, (F.col("n_tokens") * sign).alias("n_tokens"), F.lit(sign).alias("n_docs")) for rows, sign in ((inserted, 1), (deleted, -1)) if rows is not None]
         changes = signed[0] if len(signed) == 1 else signed[0].union(signed[1])
         sums = changes.groupBy(*KEYS).agg(F.sum("n_docs").cast("long").alias("n_docs"), F.sum("n_tokens").cast("long").alias("n_tokens"))

@@ -9,6 +9,7 @@ neighbouring ones share one read.
 from __future__ import annotations
 
 import base64
+import datetime
 import gzip
 import os
 import uuid
@@ -32,9 +33,9 @@ INDEX = "page_id long, url string, digest string, record_type string, archive st
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload string"
 
 
-def _record(row: dict, digest: str) -> bytes:
+def _record(row: dict, digest: str, date: str) -> bytes:
     """One WARC record. A revisit has no payload, only that of the record it refers to."""
-    fields = {"WARC-Type": row["record_type"], "WARC-Record-ID": f"<urn:page:{'' if row['page_id'] is None else row['page_id']}>", "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Payload-Length": row["bytes"]}
+    fields = {"WARC-Type": row["record_type"], "WARC-Record-ID": f"<urn:page:{'' if row['page_id'] is None else row['page_id']}>", "WARC-Date": date, "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Payload-Length": row["bytes"]}
     if row["url"] is not None:
         fields["WARC-Target-URI"] = row["url"].replace("\r", "%0D").replace("\n", "%0A")
     payload = (row["html"] or "").encode()
@@ -56,9 +57,11 @@ def _parsed(record: bytes) -> dict:
     }
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, captured: datetime.datetime | None = None) -> DataFrame:
     """Write one record per row of ``pages`` (page_id, url, html) below ``folder``; returns the index.
 
+    ``captured`` is when the pages were fetched, in UTC; by default it is now.
+
     Of records with equal payloads the one with the smallest page_id is the
     response and the others revisit it. A null html is an empty payload.
     Repeated rows get records of their own; rows without an id revisit one
@@ -66,6 +69,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     again writes new archives, and the index names only those of the run that
     counts. An empty table gives an empty index.
     """
+    date = (captured or datetime.datetime.now(datetime.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = whole_text("html")
     rows = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha1(html).alias("sha1"), F.octet_length(html).cast("long").alias("bytes"))
     first = rows.groupBy("sha1", "bytes").agg(F.min("page_id").alias("first"))
@@ -86,7 +90,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     name, at = f"pages-{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{base}/{name}", compression=None)
                 digest = base64.b32encode(bytes.fromhex(row["sha1"])).decode()
-                member = gzip.compress(_record(row, digest), 6, mtime=0)
+                member = gzip.compress(_record(row, digest, date), 6, mtime=0)
                 out.write(member)
                 index.append({"page_id": row["page_id"], "url": row["url"], "digest": digest, "record_type": row["record_type"], "archive": name, "offset": at, "length": len(member)})
                 at += len(member)
