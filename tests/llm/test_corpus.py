@@ -224,3 +224,12 @@ def test_capitals_and_clashing_columns(spark):
     scored = toxicity.score(rows.drop("label"), rows.select("text", "label"))
     assert scored.columns == ["doc_id", "length", "features", "row", "score"] and scored.filter("length = 7 and features = 'f' and row = 'r'").count() == 60
     assert toxicity.score(rows.drop("label"), rows.select("text", "label").limit(0)).filter("score = 0").count() == 60
+
+
+def test_many_strata_are_joined_with_the_same_verdicts(spark, monkeypatch):
+    texts = [" ".join(f"word{(i * k) % 97}" for k in range(60 + i % 40)) + " #" * (i % 3) for i in range(40)] + [None, "", "$ " * 200]
+    stats = quality.with_statistics(documents(spark, texts)).drop("text")
+    verdicts = lambda: sorted((r["doc_id"], r["kept"], None if r["distance"] is None else round(r["distance"], 6)) for r in quality.judge(stats, quality.fit(stats)).collect())
+    broadcast = verdicts()
+    monkeypatch.setattr(quality, "FEW_STRATA", 0)
+    assert verdicts() == broadcast and len(broadcast) == len(texts)
