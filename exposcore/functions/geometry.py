@@ -99,8 +99,9 @@ def prepared_columns(rings: str = "rings") -> dict[str, Column]:
 
 def rect_flag_sql() -> str:
     """True for a one-ring polygon that is an axis-aligned rectangle."""
+    # get: Spark may evaluate shared terms before the size test, also for triangles.
     hv = "(e.x1 = e.x2) != (e.y1 = e.y2)"
-    alt = " AND ".join(f"((edges[{i}].x1 = edges[{i}].x2) != (edges[{i + 1}].x1 = edges[{i + 1}].x2))" for i in range(3))
+    alt = " AND ".join(f"((get(edges, {i}).x1 = get(edges, {i}).x2) != (get(edges, {i + 1}).x1 = get(edges, {i + 1}).x2))" for i in range(3))
     return f"(size(rings) = 1 AND size(edges) = 4 AND xmax > xmin AND ymax > ymin AND forall(edges, e -> {hv}) AND {alt})"
 
 
@@ -172,25 +173,51 @@ def _piece_midpoints(s: str, other_edges: str, tv: str) -> str:
     )
 
 
-def polygon_within_sql(a: str, b: str) -> str:
-    """Polygon with columns ``{a}_*`` is within polygon ``{b}_*``."""
-    box = (
-        f"({a}_xmin >= {b}_xmin AND {a}_xmax <= {b}_xmax AND {a}_ymin >= {b}_ymin AND {a}_ymax <= {b}_ymax)"
-    )
-    general = (
-        f"(forall({a}_edges, wa -> forall({_piece_midpoints('wa', f'{b}_edges', 'wb')}, m -> "
-        f"{point_inside_or_on_sql('m.x', 'm.y', f'{b}_edges', 'wq')})) "
-        f"AND forall({b}_holes, h -> NOT {_odd_crossings('h.x', 'h.y', f'{a}_edges', 'wh')}))"
+def strip_count_sql(edges: int) -> str:
+    """Horizontal strips of equal height to cut a polygon into, for about ``edges`` edges in each."""
+    return f"(CASE WHEN ymax > ymin THEN CAST(ceil(size(edges) / {edges}) AS INT) ELSE 1 END)"
+
+
+def strip_sql(y: str, b: str) -> str:
+    """Number of the strip of polygon ``{b}_*`` that height ``y`` falls in; heights beyond it count to the end strips.
+
+    It never falls as ``y`` rises, so an edge reaching over a height is in the strip of that height."""
+    at = f"floor(({y} - {b}_ymin) * {b}_strips / ({b}_ymax - {b}_ymin))"
+    return f"(CASE WHEN {b}_strips > 1 THEN CAST(greatest(0, least({b}_strips - 1, {at})) AS INT) ELSE 0 END)"
+
+
+def _reaches_strip(e: str, b: str, strip: str) -> str:
+    """Edge ``e`` comes within the tolerance of this strip of polygon ``{b}_*``."""
+    tol = f"{EDGE_TOLERANCE!r}D"
+    low, high = strip_sql(f"least({e}.y1, {e}.y2) - {tol}", b), strip_sql(f"greatest({e}.y1, {e}.y2) + {tol}", b)
+    return f"({low} <= {strip} AND {high} >= {strip})"
+
+
+def strip_columns_sql(b: str, strip: str) -> dict[str, str]:
+    """What the exact tests need of one strip of polygon ``{b}_*``: its edges,
+    the same with the strip's borders as further cuts, and its hole points."""
+    edges = f"filter({b}_edges, te -> {_reaches_strip('te', b, strip)})"
+    height = f"({b}_ymin + tk * ({b}_ymax - {b}_ymin) / {b}_strips)"
+    borders = (
+        f"transform(filter(array({strip}, {strip} + 1), tk -> tk > 0 AND tk < {b}_strips), tk -> "
+        f"named_struct('x1', {b}_xmin - 1D, 'y1', {height}, 'x2', {b}_xmax + 1D, 'y2', {height}))"
     )
-    return f"({box} AND (CASE WHEN {b}_is_rect THEN true ELSE {general} END))"
+    return {
+        f"{b}_edges": edges,
+        f"{b}_cuts": f"concat({edges}, {borders})",
+        f"{b}_holes": f"filter({b}_holes, th -> {strip_sql('th.y', b)} = {strip})",
+    }
+
 
+def within_strip_sql(a: str, b: str, strip: str) -> str:
+    """No point of polygon ``{a}_*`` in this strip of polygon ``{b}_*`` is outside it.
 
-def point_within_sql(px: str, py: str, b: str) -> str:
-    """Point strictly inside polygon ``{b}_*``."""
-    rect = f"({px} > {b}_xmin AND {px} < {b}_xmax AND {py} > {b}_ymin AND {py} < {b}_ymax)"
-    general = point_strictly_inside_sql(px, py, f"{b}_edges", "ge")
-    box = f"({px} >= {b}_xmin AND {px} <= {b}_xmax AND {py} >= {b}_ymin AND {py} <= {b}_ymax)"
-    return f"({box} AND (CASE WHEN {b}_is_rect THEN {rect} ELSE {general} END))"
+    With this true in every strip that A spans, and A's box in B's, A is within B."""
+    return (
+        f"(forall({a}_edges, wa -> NOT {_reaches_strip('wa', b, strip)} OR forall({_piece_midpoints('wa', f'{b}_cuts', 'wb')}, m -> "
+        f"{strip_sql('m.y', b)} != {strip} OR {point_inside_or_on_sql('m.x', 'm.y', f'{b}_edges', 'wq')})) "
+        f"AND forall({b}_holes, h -> NOT {_odd_crossings('h.x', 'h.y', f'{a}_edges', 'wh')}))"
+    )
 
 
 def interiors_meet_sql(a: str, b: str) -> str:

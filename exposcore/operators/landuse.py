@@ -91,6 +91,13 @@ def classify_buildings(in_areas: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def classified_buildings(prepared: DataFrame, areas_geo: DataFrame, points: DataFrame) -> DataFrame:
+    """Classes of the buildings in the areas; points are counted in these buildings only."""
+    inside = materialize(buildings_in_areas(prepared, areas_geo))
+    counted = prepared.join(inside.select("osm_id", "part").distinct(), ["osm_id", "part"], "left_semi")
+    return classify_buildings(inside, poi_counts(counted, points))
+
+
 def indoor_totals(classified: DataFrame) -> DataFrame:
     """Per area: houses h, commercials c and their surface sums H and C."""
     is_house = F.col("class") == "house"
@@ -131,10 +138,8 @@ def outdoor_in_areas(prepared: DataFrame, areas_geo: DataFrame, documented: bool
     pairs = spatial.polygons_within(cand, areas_geo).filter(
         (F.col("i_osm_id") != F.col("c_osm_id")) & (F.col("i_way_area") != F.col("c_way_area"))
     )
-    return pairs.select(
-        F.col("c_osm_id").alias(AREA_KEY),
-        *[F.col(f"i_{c}").alias(c) for c in ["osm_id", "part", "way_area", *GEOMETRY]],
-    ).dropDuplicates([AREA_KEY, "osm_id", "part"])
+    found = pairs.select(F.col("c_osm_id").alias(AREA_KEY), F.col("i_osm_id").alias("osm_id"), F.col("i_part").alias("part")).distinct()
+    return spatial.attach(found, cand, ["way_area", *GEOMETRY])
 
 
 def nested_outdoor_pairs(belonging: DataFrame) -> DataFrame:
@@ -196,8 +201,7 @@ def area_ratios(
     """
     ids = area_ids.select(AREA_KEY).distinct()
     geo = materialize(area_geometries(prepared, ids))
-    counts = poi_counts(prepared, points)
-    classified = classify_buildings(buildings_in_areas(prepared, geo), counts)
+    classified = classified_buildings(prepared, geo, points)
     indoor = indoor_areas(indoor_totals(classified), scaled=not documented)
     belonging = materialize(outdoor_in_areas(prepared, geo, documented))
     outdoor = outdoor_totals(outermost_outdoors(belonging, nested_outdoor_pairs(belonging), sum_parts=documented))
@@ -236,9 +240,12 @@ def partial_overlap_outdoors(prepared: DataFrame, areas_geo: DataFrame) -> DataF
         F.expr(geo.overlap_area_sql("i", "c")).alias("inside"),
     )
     belonging = materialize(
-        spatial.polygons_within(cand, area_rows).filter(differ).select(
-            F.col("c_osm_id").alias(AREA_KEY), *[F.col(f"i_{c}").alias(c) for c in shape]
-        ).dropDuplicates([AREA_KEY, "osm_id", "part"])
+        spatial.attach(
+            spatial.polygons_within(cand, area_rows).filter(differ).select(
+                F.col("c_osm_id").alias(AREA_KEY), F.col("i_osm_id").alias("osm_id"), F.col("i_part").alias("part")
+            ).distinct(),
+            cand, ["way_area", *GEOMETRY, "oedges"],
+        )
     )
     within = belonging.select(AREA_KEY, "osm_id").distinct().withColumn("_within", F.lit(True))
     nested = nested_outdoor_pairs(belonging.drop("oedges"))

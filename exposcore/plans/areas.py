@@ -3,7 +3,7 @@ and the area hierarchy."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposcore.functions import tags
@@ -15,8 +15,9 @@ from exposcore.operators.spatial import GEOMETRY
 from exposcore.sources import tables
 
 
-def _prepared(spark: SparkSession, src_dir: str) -> DataFrame:
-    return tables.materialize(spatial.prepare_polygons(tables.read_osm_polygons(spark, src_dir)))
+def _prepared(spark: SparkSession, src_dir: str, only: Column | None = None) -> DataFrame:
+    polygons = tables.read_osm_polygons(spark, src_dir)
+    return tables.materialize(spatial.prepare_polygons(polygons if only is None else polygons.filter(only)))
 
 
 def _small(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def polygons_within(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def points_within(spark: SparkSession, src_dir: str) -> DataFrame:
     """Map points strictly inside building polygon rows."""
-    buildings = _prepared(spark, src_dir).filter(tags.is_building()).select("osm_id", "part", *GEOMETRY)
+    buildings = _prepared(spark, src_dir, tags.is_building()).select("osm_id", "part", *GEOMETRY)
     points = spatial.prepare_points(tables.read_osm_points(spark, src_dir)).select(
         "osm_id", "x", "y", "xmin", "ymin", "xmax", "ymax"
     )
@@ -54,15 +55,14 @@ def points_within(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def building_poi_counts(spark: SparkSession, src_dir: str) -> DataFrame:
-    return lu.poi_counts(_prepared(spark, src_dir), tables.read_osm_points(spark, src_dir))
+    return lu.poi_counts(_prepared(spark, src_dir, tags.is_building()), tables.read_osm_points(spark, src_dir))
 
 
 def _classified(spark: SparkSession, src_dir: str):
     prepared = _prepared(spark, src_dir)
     small = _small(spark, src_dir)
     geo = lu.area_geometries(prepared, small)
-    counts = lu.poi_counts(prepared, tables.read_osm_points(spark, src_dir))
-    return small, prepared, geo, lu.classify_buildings(lu.buildings_in_areas(prepared, geo), counts)
+    return small, prepared, geo, lu.classified_buildings(prepared, geo, tables.read_osm_points(spark, src_dir))
 
 
 def classify_buildings(spark: SparkSession, src_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def recover_report_areas(
     named = tables.materialize(reports.join(registry.withColumn("named", F.lit(True)), AREA, "left"))
 
     places = tables.read_osm_polygons(spark, src_dir).filter(F.col("place").isin(SMALL_PLACES))
-    places = tables.materialize(spatial.prepare_polygons(places).select("osm_id", "way_area", *GEOMETRY))
+    places = tables.materialize(spatial.prepare_polygons(places).select("osm_id", "part", "way_area", *GEOMETRY))
     x, y = (c.cast("double") for c in to_map(F.col("longitude"), F.col("latitude")))
     lost = named.filter("named is null and longitude is not null and latitude is not null").select("id", x.alias("x"), y.alias("y"))
     lost = lost.select("*", *[F.col(c[0]).alias(c) for c in ("xmin", "xmax", "ymin", "ymax")])

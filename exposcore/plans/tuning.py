@@ -75,7 +75,8 @@ def outdoor_surfaces(prepared: DataFrame, areas: DataFrame, settings: list[Setti
     differ = (F.col("i_osm_id") != F.col("c_osm_id")) & (F.col("i_way_area") != F.col("c_way_area"))
     columns = ["osm_id", "part", "way_area", "settings", *GEOMETRY]
     inside = spatial.polygons_within(found.select(*columns), areas).filter(differ)
-    inside = tables.materialize(inside.select(F.col("c_osm_id").alias(AREA_KEY), *[F.col(f"i_{c}").alias(c) for c in columns]).dropDuplicates([AREA_KEY, "osm_id", "part"]))
+    inside = inside.select(F.col("c_osm_id").alias(AREA_KEY), F.col("i_osm_id").alias("osm_id"), F.col("i_part").alias("part")).distinct()
+    inside = tables.materialize(spatial.attach(inside, found, columns[2:]))
     nested = spatial.polygons_within(inside, inside, same=[AREA_KEY]).filter(differ)
     nested = nested.select(AREA_KEY, F.col("i_osm_id").alias("osm_id"), F.explode(F.array_intersect("i_settings", "c_settings")).alias("setting")).distinct()
     rows = inside.select(AREA_KEY, "osm_id", "way_area", F.explode("settings").alias("setting")).join(nested, ["setting", AREA_KEY, "osm_id"], "left_anti")

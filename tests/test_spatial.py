@@ -1,5 +1,8 @@
 """Containment joins: hand-made cases and brute force against JTS."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +126,41 @@ def test_no_nested_loop_in_spatial_joins(spark, sf001):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     plan = areas.points_within(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_outline_with_many_edges_matches_jts(spark):
+    """A jagged star with a jagged hole, cut into many strips, against features in and across its border."""
+    rng = random.Random(7)
+
+    def star(points, low, high):
+        turns = [2 * math.pi * k / points for k in range(points)]
+        ring = [(r * math.cos(t), r * math.sin(t)) for t in turns for r in [rng.uniform(low, high)]]
+        return ring + ring[:1]
+
+    shape = [star(2000, 700, 1000), star(600, 200, 300)[::-1]]
+    rows = [_poly_row(1, "star", shape, 0)]
+    for k in range(300):
+        x, y, size = rng.uniform(-1000, 1000), rng.uniform(-1000, 1000), rng.choice([2, 20, 200, 900])
+        ring = [(x, y), (x + size, y + size / 3), (x + size / 2, y + size), (x, y)]
+        rows.append(_poly_row(2 + k, "triangle", [ring], 0))
+    rows.append(_poly_row(900, "hole's surroundings", [_box(-400, -400, 400, 400)], 0))
+    p = spatial.prepare_polygons(spark.createDataFrame(rows, schemas.OSM_POLYGONS)).cache()
+    assert p.filter("osm_id = 1").first()["strips"] > 10
+    jts = J.Jts(spark)
+    shapes = {r["osm_id"]: jts.polygon(r["rings"]) for r in p.collect()}
+    want = {i for i, g in shapes.items() if g.within(shapes[1])}
+    assert 20 < len(want) < 290
+    assert {r["i_osm_id"] for r in spatial.polygons_within(p, p.filter("osm_id = 1")).collect()} == want
+    few = p.filter("osm_id between 2 and 60")
+    meets = {i for i, g in shapes.items() if 2 <= i <= 60 and g.relate(shapes[1], "T********")}
+    assert {r["i_osm_id"] for r in spatial.polygons_overlapping(few, p.filter("osm_id = 1")).collect()} == meets
+    spots = [(k, rng.uniform(-1000, 1000), rng.uniform(-1000, 1000)) + (None,) * 8 for k in range(2000)]
+    got = spatial.points_within(spatial.prepare_points(spark.createDataFrame(spots, schemas.OSM_POINTS)), p.filter("osm_id = 1"))
+    assert {r["i_osm_id"] for r in got.collect()} == {k for k, x, y, *_ in spots if jts.point(x, y).within(shapes[1])}
+    p.unpersist()
+
+
+def test_outlines_are_fetched_after_the_box_test(spark, sf0001):
+    p = tables.materialize(spatial.prepare_polygons(tables.read_osm_polygons(spark, sf0001)))
+    plan = spatial._fitting(p, p, [])._jdf.queryExecution().executedPlan().toString()
+    assert "edges" not in plan and "rings" not in plan
