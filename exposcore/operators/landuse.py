@@ -73,14 +73,14 @@ def poi_counts(prepared: DataFrame, points: DataFrame) -> DataFrame:
     )
     return (
         buildings.select("osm_id", "part", "building")
-        .join(counts, ["osm_id", "part"], "left")
+        .hint("merge").join(counts, ["osm_id", "part"], "left")
         .withColumn("pois", F.coalesce(F.col("pois"), F.lit(0)).cast("long"))
     )
 
 
 def classify_buildings(in_areas: DataFrame, counts: DataFrame) -> DataFrame:
     """(area_osm_id, osm_id, part, way_area, class) with class house or commercial."""
-    x = in_areas.join(counts.select("osm_id", "part", "pois"), ["osm_id", "part"], "left")
+    x = in_areas.hint("merge").join(counts.select("osm_id", "part", "pois"), ["osm_id", "part"], "left")
     house = tags.is_residential() | (F.coalesce(F.col("pois"), F.lit(0)) == 0)
     x = x.withColumn("_house", house)
     # Parts of one building in one area: a handful of rows per group.
@@ -94,7 +94,8 @@ def classify_buildings(in_areas: DataFrame, counts: DataFrame) -> DataFrame:
 def classified_buildings(prepared: DataFrame, areas_geo: DataFrame, points: DataFrame) -> DataFrame:
     """Classes of the buildings in the areas; points are counted in these buildings only."""
     inside = materialize(buildings_in_areas(prepared, areas_geo))
-    counted = prepared.join(inside.select("osm_id", "part").distinct(), ["osm_id", "part"], "left_semi")
+    # As many rows as buildings, though the file is small: not one to broadcast.
+    counted = prepared.hint("merge").join(inside.select("osm_id", "part").distinct(), ["osm_id", "part"], "left_semi")
     return classify_buildings(inside, poi_counts(counted, points))
 
 

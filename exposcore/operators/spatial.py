@@ -18,7 +18,10 @@ cells, then filter on bounding boxes, then apply the exact test of
   feature meets only the edges of the strips it spans. So a building is not
   compared with the whole border of a province, and no row carries one.
 
-Dense cells are left to adaptive skew-join splitting. For intersection (not
+Rows with one key per cell or strip are many times what Spark expects from
+the size of the files, and outlines take far more memory than they take on
+disk. These joins ask for a merge join, so that neither is ever broadcast
+from the driver. Dense cells are left to adaptive skew-join splitting. For intersection (not
 containment) both features emit all cells their boxes cover, the smaller one
 at the larger one's size, and a pair is kept only in the cell holding the
 lower-left corner of the two boxes' overlap, so it is still seen once.
@@ -87,7 +90,7 @@ def _narrow(df: DataFrame, prefix: str, same: list[str]) -> DataFrame:
 
 def attach(rows: DataFrame, polygons: DataFrame, columns: list[str]) -> DataFrame:
     """``rows`` (with ``osm_id`` and ``part``) and the given columns of their polygons."""
-    return rows.join(polygons.select(*KEY, *columns), KEY)
+    return rows.hint("merge").join(polygons.select(*KEY, *columns), KEY)
 
 
 def _cell(v, level):
@@ -121,7 +124,7 @@ def _fitting(inner: DataFrame, container: DataFrame, same: list[str]) -> DataFra
     c = _home(_narrow(container, "c", same), "c")
     i = _climbing(_narrow(inner, "i", same), "i", c)
     i = i.withColumn("_cx", _cell(F.col("i_xmin"), F.col("_L"))).withColumn("_cy", _cell(F.col("i_ymin"), F.col("_L")))
-    pairs = i.join(_covered(c, "c"), ["_L", "_cx", "_cy", *same]).drop("_L", "_cx", "_cy")
+    pairs = i.hint("merge").join(_covered(c, "c"), ["_L", "_cx", "_cy", *same]).drop("_L", "_cx", "_cy")
     return pairs.filter("i_xmin >= c_xmin and i_xmax <= c_xmax and i_ymin >= c_ymin and i_ymax <= c_ymax")
 
 
@@ -143,7 +146,8 @@ def polygons_within(inner: DataFrame, container: DataFrame, same: list[str] | No
     shaped = pairs.filter("not c_is_rect")
     spans = shaped.withColumn("strip", F.explode(F.expr(f"sequence({geo.strip_sql('i_ymin', 'c')}, {geo.strip_sql('i_ymax', 'c')})")))
     edges = _prefixed(inner.select(*same, *KEY, "edges"), "i", same)
-    tested = spans.join(_strips(container, same), [*same, "c_osm_id", "c_part", "strip"]).join(edges, [*same, "i_osm_id", "i_part"])
+    tested = spans.hint("merge").join(_strips(container, same), [*same, "c_osm_id", "c_part", "strip"])
+    tested = tested.hint("merge").join(edges, [*same, "i_osm_id", "i_part"])
     tested = tested.select(*pairs.columns, F.expr(geo.within_strip_sql("i", "c", "strip")).alias("_fits"))
     found = tested.groupBy(*pairs.columns).agg(F.every("_fits").alias("_fits")).filter("_fits").drop("_fits")
     return pairs.filter("c_is_rect").unionByName(found)
@@ -154,7 +158,7 @@ def points_within(points: DataFrame, container: DataFrame, same: list[str] | Non
     same = same or []
     pairs = _fitting(points, container, same)
     spots = pairs.filter("not c_is_rect").withColumn("strip", F.expr(geo.strip_sql("i_y", "c")))
-    found = spots.join(_strips(container, same), [*same, "c_osm_id", "c_part", "strip"])
+    found = spots.hint("merge").join(_strips(container, same), [*same, "c_osm_id", "c_part", "strip"])
     found = found.filter(F.expr(geo.point_strictly_inside_sql("i_x", "i_y", "c_edges")))
     inside = "c_is_rect and i_x > c_xmin and i_x < c_xmax and i_y > c_ymin and i_y < c_ymax"
     return pairs.filter(inside).unionByName(found.select(*pairs.columns))
@@ -165,13 +169,13 @@ def polygons_overlapping(inner: DataFrame, container: DataFrame, same: list[str]
     same = same or []
     i, c = _home(_narrow(inner, "i", same), "i"), _home(_narrow(container, "c", same), "c")
     cell = ["_L", "_cx", "_cy", *same]
-    smaller = _covered(_climbing(i.drop("_L"), "i", c), "i").join(_covered(c, "c"), cell)
-    larger = _covered(i, "i").join(_covered(_climbing(c.drop("_L"), "c", i, above=1), "c"), cell)
+    smaller = _covered(_climbing(i.drop("_L"), "i", c), "i").hint("merge").join(_covered(c, "c"), cell)
+    larger = _covered(i, "i").hint("merge").join(_covered(_climbing(c.drop("_L"), "c", i, above=1), "c"), cell)
     pairs = smaller.unionByName(larger)
     for axis in "xy":
         low = F.greatest(F.col(f"i_{axis}min"), F.col(f"c_{axis}min"))
         pairs = pairs.filter((F.col(f"_c{axis}") == _cell(low, F.col("_L"))) & (low < F.least(F.col(f"i_{axis}max"), F.col(f"c_{axis}max"))))
     ids = [*same, "i_osm_id", "i_part", "c_osm_id", "c_part"]
-    pairs = pairs.select(*ids).join(_prefixed(inner, "i", same), [*same, "i_osm_id", "i_part"])
-    pairs = pairs.join(_prefixed(container, "c", same), [*same, "c_osm_id", "c_part"])
+    pairs = pairs.select(*ids).hint("merge").join(_prefixed(inner, "i", same), [*same, "i_osm_id", "i_part"])
+    pairs = pairs.hint("merge").join(_prefixed(container, "c", same), [*same, "c_osm_id", "c_part"])
     return pairs.filter(F.expr(geo.interiors_meet_sql("i", "c")))

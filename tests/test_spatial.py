@@ -128,6 +128,12 @@ def test_no_nested_loop_in_spatial_joins(spark, sf001):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_containment_joins_broadcast_no_features(spark, sf001):
+    """Their files are small enough to broadcast, but rows per cell and outlines are many times larger."""
+    for job in (areas.points_within, areas.building_poi_counts, areas.polygons_within):
+        assert "BroadcastHashJoin" not in job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_outline_with_many_edges_matches_jts(spark):
     """A jagged star with a jagged hole, cut into many strips, against features in and across its border."""
     rng = random.Random(7)
