@@ -37,9 +37,12 @@ from exposcore.functions.times import hour_of
 AREA = "neighbourhood_id"
 # Buckets of users for the stores keyed by user.
 USER_BUCKETS = 64
+# Files a micro-batch takes at most. Every batch rewrites the days or buckets it
+# touches, so a folder of many small files must not make as many batches.
+FILES_PER_BATCH = 1000
 
 
-def report_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def report_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return spark.readStream.schema(schemas.REPORTS).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
 
@@ -65,7 +68,7 @@ class ReportStreamJob:
     store_key = "date"
     store_schema = CLEAN_REPORTS
 
-    def __init__(self, spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1):
+    def __init__(self, spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = FILES_PER_BATCH):
         self.spark = spark
         self.source_dir = source_dir
         self.out_dir = out_dir
@@ -111,7 +114,7 @@ class IngestReportsStream(ReportStreamJob):
 
     name = "ingest"
 
-    def __init__(self, spark, source_dir, out_dir, files_per_trigger=1):
+    def __init__(self, spark, source_dir, out_dir, files_per_trigger=FILES_PER_BATCH):
         super().__init__(spark, source_dir, out_dir, files_per_trigger)
         self.clean_dir = os.path.join(out_dir, "reports")
         self.quarantine_dir = os.path.join(out_dir, "reports_quarantine")
@@ -124,13 +127,14 @@ class IngestReportsStream(ReportStreamJob):
             if dates:
                 if _exists(self.spark, self.clean_dir):
                     # Repeats can only sit in the partitions of their own date.
+                    # They may be most of the table, so they are not broadcast.
                     seen = self.spark.read.schema(CLEAN_REPORTS).parquet(self.clean_dir).filter(F.col("date").isin(dates))
-                    clean = clean.join(seen.select("date", "id"), ["date", "id"], "left_anti")
+                    clean = clean.hint("merge").join(seen.select("date", "id"), ["date", "id"], "left_anti")
                 tables.append_partitioned(clean, self.clean_dir, ["date"])
             if not quarantine.isEmpty():
                 if _exists(self.spark, self.quarantine_dir):
                     seen_q = self.spark.read.parquet(self.quarantine_dir).select("id")
-                    quarantine = quarantine.join(seen_q, "id", "left_anti")
+                    quarantine = quarantine.hint("merge").join(seen_q, "id", "left_anti")
                 quarantine.write.mode("append").parquet(self.quarantine_dir)
         finally:
             rows.unpersist()
@@ -144,7 +148,7 @@ class DailyScoresStream(ReportStreamJob):
 
     name = "daily-scores"
 
-    def __init__(self, spark, source_dir, out_dir, registry: DataFrame, files_per_trigger=1):
+    def __init__(self, spark, source_dir, out_dir, registry: DataFrame, files_per_trigger=FILES_PER_BATCH):
         super().__init__(spark, source_dir, out_dir, files_per_trigger)
         self.registry = registry
         self.log_dir = os.path.join(out_dir, "daily_score_log")
@@ -180,7 +184,7 @@ class HourlyPresenceStream(ReportStreamJob):
 
     name = "hourly-presence"
 
-    def __init__(self, spark, source_dir, out_dir, files_per_trigger=1):
+    def __init__(self, spark, source_dir, out_dir, files_per_trigger=FILES_PER_BATCH):
         super().__init__(spark, source_dir, out_dir, files_per_trigger)
         self.table = os.path.join(out_dir, "hourly_presence")
 
@@ -221,7 +225,7 @@ class StaysStream(ReportStreamJob):
     store_key = "bucket"
     store_schema = T.StructType(schemas.REPORTS.fields + [T.StructField("bucket", T.IntegerType())])
 
-    def __init__(self, spark, source_dir, out_dir, files_per_trigger=1):
+    def __init__(self, spark, source_dir, out_dir, files_per_trigger=FILES_PER_BATCH):
         super().__init__(spark, source_dir, out_dir, files_per_trigger)
         self.table = os.path.join(out_dir, "stays")
 
@@ -268,7 +272,7 @@ class LiveCountsStream(ReportStreamJob):
 
     name = "live-counts"
 
-    def __init__(self, spark, source_dir, out_dir, registry: DataFrame, files_per_trigger=1):
+    def __init__(self, spark, source_dir, out_dir, registry: DataFrame, files_per_trigger=FILES_PER_BATCH):
         super().__init__(spark, source_dir, out_dir, files_per_trigger)
         self.registry = registry
         self.registry_dir = os.path.join(out_dir, "neighbourhoods")

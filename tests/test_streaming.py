@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from exposcore.operators import scores as sc
 from exposcore.operators import stays as st
-from exposcore.sources import schemas
+from exposcore.sources import schemas, tables
 from exposcore.streaming import reports as rs
 from tests.builders import area
 
@@ -85,11 +85,11 @@ def test_stays_and_live_counts_streams(spark, tmp_path):
     registry = spark.createDataFrame(REGISTRY, schemas.NEIGHBOURHOODS)
     for batch in BATCHES:
         _land(spark, landing, batch)
-    stays_job = rs.StaysStream(spark, landing, str(tmp_path / "stays"))
+    stays_job = rs.StaysStream(spark, landing, str(tmp_path / "stays"), files_per_trigger=1)
     stays_job.run()
     want = sorted(map(tuple, st.stays(_all(spark)).collect()), key=str)
     assert sorted(map(tuple, stays_job.result().select(*st.stays(_all(spark)).columns).collect()), key=str) == want
-    live = rs.LiveCountsStream(spark, landing, str(tmp_path / "live"), registry)
+    live = rs.LiveCountsStream(spark, landing, str(tmp_path / "live"), registry, files_per_trigger=1)
     live.run()
     got = {r["neighbourhood_id"]: r["live_count"] for r in live.result().collect()}
     # Latest reports: user 1 at day two in area 10; user 2 at 09:45 in 20; user 3 has no time.
@@ -97,3 +97,22 @@ def test_stays_and_live_counts_streams(spark, tmp_path):
     snap = spark.read.parquet(live.registry_dir + "/" + sorted(os.listdir(live.registry_dir))[-1])
     assert {r["id"]: r["live_count"] for r in snap.collect()} == {10: 1, 20: 1, 30: 0}
     assert snap.filter(F.col("live_count").isNull()).count() == 0
+
+
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for batch in BATCHES:
+        spark.createDataFrame(batch, schemas.REPORTS).repartition(len(batch)).write.mode("append").parquet(landing)
+    job = rs.StaysStream(spark, landing, str(tmp_path / "stays"))
+    job.run()
+    assert [f for f in os.listdir(os.path.join(job.checkpoint, "commits")) if f.isdigit()] == ["0"]
+    assert sorted(map(tuple, job.result().collect()), key=str) == sorted(map(tuple, st.stays(_all(spark)).select(*job.result().columns).collect()), key=str)
+
+
+def test_partitioned_writes_make_few_files(spark, tmp_path):
+    rows = spark.range(400, numPartitions=20).withColumn("day", F.col("id") % 4)
+    for write in (tables.append_partitioned, tables.overwrite_partitions):
+        path = str(tmp_path / write.__name__)
+        write(rows, path, ["day"])
+        assert spark.read.parquet(path).count() == 400
+        assert len(spark.read.parquet(path).inputFiles()) == 4
