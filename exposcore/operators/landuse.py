@@ -155,7 +155,7 @@ def nested_outdoor_pairs(belonging: DataFrame) -> DataFrame:
     containing = pairs.select(AREA_KEY, F.col("c_osm_id").alias("osm_id"), F.col("c_part").alias("part")).distinct()
     lonely = (
         belonging.select(AREA_KEY, "osm_id", "part")
-        .join(containing, [AREA_KEY, "osm_id", "part"], "left_anti")
+        .hint("merge").join(containing, [AREA_KEY, "osm_id", "part"], "left_anti")
         .select(AREA_KEY, F.col("osm_id").alias("parent_osm_id"))
         .distinct()
     )
@@ -166,7 +166,8 @@ def outermost_outdoors(belonging: DataFrame, pairs: DataFrame, sum_parts: bool =
     """(area_osm_id, osm_id, way_area) of candidates that are nobody's child.
     Surface is the largest row's, or with ``sum_parts`` the sum of its rows."""
     children = pairs.filter(F.col("child_osm_id").isNotNull()).select(AREA_KEY, F.col("child_osm_id").alias("osm_id")).distinct()
-    keep = belonging.select(AREA_KEY, "osm_id", "way_area").join(children, [AREA_KEY, "osm_id"], "left_anti")
+    # Children grow with the map, not with the areas: none of these joins broadcasts them.
+    keep = belonging.select(AREA_KEY, "osm_id", "way_area").hint("merge").join(children, [AREA_KEY, "osm_id"], "left_anti")
     agg = F.sum("way_area") if sum_parts else F.max("way_area")
     return keep.groupBy(AREA_KEY, "osm_id").agg(agg.alias("way_area"))
 
@@ -253,10 +254,10 @@ def partial_overlap_outdoors(prepared: DataFrame, areas_geo: DataFrame) -> DataF
     children = nested.filter(F.col("child_osm_id").isNotNull()).select(AREA_KEY, F.col("child_osm_id").alias("osm_id")).distinct()
     per_feature = (
         touching.groupBy(AREA_KEY, "osm_id").agg(F.sum("inside").alias("inside"))
-        .join(children, [AREA_KEY, "osm_id"], "left_anti")
-        .join(within, [AREA_KEY, "osm_id"], "left")
+        .hint("merge").join(children, [AREA_KEY, "osm_id"], "left_anti")
+        .hint("merge").join(within, [AREA_KEY, "osm_id"], "left")
     )
-    survivors = belonging.join(children, [AREA_KEY, "osm_id"], "left_anti")
+    survivors = belonging.hint("merge").join(children, [AREA_KEY, "osm_id"], "left_anti")
     shared = (
         spatial.polygons_overlapping(survivors, survivors, same=[AREA_KEY])
         .filter(F.col("i_osm_id") < F.col("c_osm_id"))

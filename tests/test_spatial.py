@@ -134,6 +134,12 @@ def test_containment_joins_broadcast_no_features(spark, sf001):
         assert "BroadcastHashJoin" not in job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_outermost_features_are_found_without_broadcasts(spark, sf001):
+    _, belonging, pairs = areas._outdoor(spark, sf001)
+    outermost = landuse.outermost_outdoors(belonging, pairs)
+    assert "BroadcastHashJoin" not in outermost._jdf.queryExecution().executedPlan().toString()
+
+
 def test_outline_with_many_edges_matches_jts(spark):
     """A jagged star with a jagged hole, cut into many strips, against features in and across its border."""
     rng = random.Random(7)
