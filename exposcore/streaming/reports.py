@@ -61,12 +61,17 @@ def _values(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+def _store(key: T.StructField) -> T.StructType:
+    """What the jobs read of a stored report, and the key its store is partitioned by."""
+    return T.StructType([schemas.REPORTS[c] for c in ("id", "user_id", AREA, "ts")] + [key])
+
+
 class ReportStreamJob:
     """Base of the stream jobs: store layout, checkpointing and the run loop."""
 
     name = "reports"
     store_key = "date"
-    store_schema = CLEAN_REPORTS
+    store_schema = _store(T.StructField("date", T.DateType()))
 
     def __init__(self, spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = FILES_PER_BATCH):
         self.spark = spark
@@ -88,11 +93,11 @@ class ReportStreamJob:
         query.awaitTermination()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.to_store(batch).persist()
+        rows = self.to_store(batch).select(*self.store_schema.fieldNames()).persist()
         try:
-            if rows.isEmpty():
-                return
             keys = _values(rows, self.store_key)
+            if not keys:
+                return
             tables.append_partitioned(rows, self.store, [self.store_key])
             stored = self.spark.read.schema(self.store_schema).parquet(self.store)
             self.update(stored.filter(F.col(self.store_key).isin(keys)), keys, rows)
@@ -192,10 +197,18 @@ class HourlyPresenceStream(ReportStreamJob):
         located = batch.filter(F.col("user_id").isNotNull() & F.col(AREA).isNotNull())
         return super().to_store(located)
 
+    @staticmethod
+    def hourly(reports: DataFrame) -> DataFrame:
+        """Users and reports per area and hour. Copies of a report agree in all
+        columns, so one shuffle by area, hour and user brings together what
+        must count once; counting users and ids apart would send every row twice."""
+        visit = [AREA, "hour_start", "user_id"]
+        rows = reports.select(AREA, hour_of("ts").alias("hour_start"), "user_id", "id").repartition(*visit).distinct()
+        visits = rows.groupBy(*visit).agg(F.count(F.lit(1)).alias("n"))
+        return visits.groupBy(AREA, "hour_start").agg(F.count(F.lit(1)).alias("users"), F.sum("n").alias("reports"))
+
     def update(self, stored: DataFrame, keys: list, batch: DataFrame) -> None:
-        hourly = stored.groupBy(AREA, hour_of("ts").alias("hour_start")).agg(
-            F.count_distinct("user_id").alias("users"), F.count_distinct("id").alias("reports")
-        )
+        hourly = self.hourly(stored)
         tables.overwrite_partitions(hourly.withColumn("date", F.to_date("hour_start")), self.table, ["date"])
 
     def result(self) -> DataFrame:
@@ -223,7 +236,7 @@ class StaysStream(ReportStreamJob):
 
     name = "stays"
     store_key = "bucket"
-    store_schema = T.StructType(schemas.REPORTS.fields + [T.StructField("bucket", T.IntegerType())])
+    store_schema = _store(T.StructField("bucket", T.IntegerType()))
 
     def __init__(self, spark, source_dir, out_dir, files_per_trigger=FILES_PER_BATCH):
         super().__init__(spark, source_dir, out_dir, files_per_trigger)

@@ -116,3 +116,15 @@ def test_partitioned_writes_make_few_files(spark, tmp_path):
         write(rows, path, ["day"])
         assert spark.read.parquet(path).count() == 400
         assert len(spark.read.parquet(path).inputFiles()) == 4
+
+
+def test_hourly_presence_sends_each_report_once(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for batch in BATCHES:
+        _land(spark, landing, batch)
+        rs.HourlyPresenceStream(spark, landing, out).run()
+    job = rs.HourlyPresenceStream(spark, landing, out)
+    day = datetime.timedelta(days=1)
+    assert sorted(map(tuple, job.result().collect())) == [(10, T0, 1, 3), (10, T0 + day, 1, 3), (20, T0, 1, 4), (30, T0, 1, 1)]
+    # Two distinct counts side by side would expand every report into two rows.
+    assert "Expand" not in job.hourly(_all(spark))._jdf.queryExecution().executedPlan().toString()
