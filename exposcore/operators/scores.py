@@ -45,22 +45,27 @@ def pooled_scores(reports: DataFrame, registry: DataFrame, daily: bool = False)
     return scored.select(*keys, scoring.score_from_hundredths(F.col("total_h"), F.col("ratio")).alias("score"))
 
 
+def per_stay_totals(stays: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum of every stay's own weight per ``keys``, in hundredths."""
+    weights = stays.select(*keys, scoring.weight_hundredths(F.col("reports")).alias("weight_h"))
+    return weights.groupBy(*keys).agg(F.sum("weight_h").alias("total_h"))
+
+
+def scores_from_totals(totals: DataFrame, registry: DataFrame, limit: float | None = scoring.MAX_SCORE) -> DataFrame:
+    """``total_h`` x ratio, rounded half up, capped at ``limit``, as ``score``."""
+    score = scoring.score_from_hundredths(F.col("total_h"), F.col("ratio"))
+    if limit is not None:
+        score = scoring.cap(score, limit)
+    keys = [c for c in totals.columns if c != "total_h"]
+    return attach_ratio(totals, registry).select(*keys, score.alias("score"))
+
+
 def per_stay_scores(
     reports: DataFrame, registry: DataFrame, daily: bool = False, limit: float | None = scoring.MAX_SCORE
 ) -> DataFrame:
     """Sum of every stay's own weight x ratio, rounded half up, capped at ``limit``."""
     keys = [AREA] + (["date"] if daily else [])
-    s = st.stays(reports, daily)
-    totals = (
-        s.select(*keys, scoring.weight_hundredths(F.col("reports")).alias("weight_h"))
-        .groupBy(*keys)
-        .agg(F.sum("weight_h").alias("total_h"))
-    )
-    scored = attach_ratio(totals, registry)
-    score = scoring.score_from_hundredths(F.col("total_h"), F.col("ratio"))
-    if limit is not None:
-        score = scoring.cap(score, limit)
-    return scored.select(*keys, score.alias("score"))
+    return scores_from_totals(per_stay_totals(st.stays(reports, daily), keys), registry, limit)
 
 
 def capped(scores: DataFrame, limit: float = scoring.MAX_SCORE) -> DataFrame:

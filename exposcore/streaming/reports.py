@@ -9,7 +9,7 @@ a stream with the declared schema and handles each micro-batch in
    bounds what a late row can change (its calendar date, or a bucket of
    users);
 2. the store partitions the batch touched are read back and the result for
-   those partitions (for the stays table: for the users of the batch) is
+   those partitions (for stays and daily scores: for the users of the batch) is
    recomputed with the batch operators of this library;
 3. those result partitions are replaced (dynamic partition overwrite).
 
@@ -148,25 +148,61 @@ class IngestReportsStream(ReportStreamJob):
         return self.spark.read.schema(CLEAN_REPORTS).parquet(self.clean_dir).select(*CLEAN_REPORTS.fieldNames())
 
 
+DAY_TOTALS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField(AREA, T.LongType()),
+        T.StructField("total_h", T.LongType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
+
 class DailyScoresStream(ReportStreamJob):
-    """Documented daily scores per area, each changed day's log partition replaced."""
+    """Documented daily scores per area, each changed day's log partition replaced.
+
+    Stays end at midnight, so a late report changes one user's stays of one
+    day. What the stays of each user weigh per day and area is kept in a
+    table; a batch recomputes it for the users and days it brings reports of,
+    and adds the day's scores up from there."""
 
     name = "daily-scores"
 
     def __init__(self, spark, source_dir, out_dir, registry: DataFrame, files_per_trigger=FILES_PER_BATCH):
         super().__init__(spark, source_dir, out_dir, files_per_trigger)
         self.registry = registry
+        self.totals_dir = os.path.join(out_dir, "user_day_totals")
         self.log_dir = os.path.join(out_dir, "daily_score_log")
 
     def update(self, stored: DataFrame, keys: list, batch: DataFrame) -> None:
-        scores = materialize(sc.per_stay_scores(stored.drop("date"), self.registry, daily=True).select(AREA, "score", "date"))
         # A touched day can lose all its stays (a late report splits them);
-        # a row without an area marks it, so its partition is still replaced.
-        emptied = sorted(set(keys) - set(_values(scores, "date")))
-        if emptied:
-            marks = self.spark.createDataFrame([(None, None, d) for d in emptied], schemas.SCORE_LOG)
-            scores = scores.unionByName(marks)
-        tables.overwrite_partitions(scores, self.log_dir, ["date"])
+        # a row without an area marks each day, so its partition is still replaced.
+        days = self.spark.createDataFrame([(d,) for d in keys], "date date")
+        theirs, kept = self.changed(stored, keys, batch)
+        fresh = sc.per_stay_totals(st.stays(theirs, daily=True), ["user_id", AREA, "date"])
+        for rows in (kept, days):
+            fresh = fresh.unionByName(rows, allowMissingColumns=True)
+        # Read before replacing: the old partitions are rewritten below.
+        fresh = materialize(fresh.select(*DAY_TOTALS.fieldNames()))
+        tables.overwrite_partitions(fresh, self.totals_dir, ["date"])
+        totals = fresh.filter(F.col(AREA).isNotNull()).groupBy(AREA, "date").agg(F.sum("total_h").alias("total_h"))
+        scores = sc.scores_from_totals(totals, self.registry).unionByName(days, allowMissingColumns=True)
+        tables.overwrite_partitions(scores.select(AREA, "score", "date"), self.log_dir, ["date"])
+
+    def changed(self, stored: DataFrame, keys: list, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored reports to find stays in again, and the kept totals of all other users and days."""
+        if not _exists(self.spark, self.totals_dir):
+            return stored, self.spark.createDataFrame([], DAY_TOTALS)
+        old = self.spark.read.schema(DAY_TOTALS).parquet(self.totals_dir).filter(F.col("date").isin(keys))
+        known = F.col("date").isin(_values(old, "date"))
+        who = F.struct("user_id", "date")
+        # As many as users in the batch, so not one to broadcast; far fewer than the reports, so nothing is sorted to match them.
+        touched = batch.select(who.alias("_u")).distinct().hint("shuffle_hash")
+        # Written once: finding stays reads its rows twice.
+        again = materialize(stored.filter(known).withColumn("_u", who).join(touched, "_u", "left_semi").drop("_u"))
+        kept = old.filter(F.col(AREA).isNotNull()).withColumn("_u", who).join(touched, "_u", "left_anti").drop("_u")
+        # Of a day without totals yet, every stored report counts.
+        return stored.filter(~known).unionByName(again), kept
 
     def result(self) -> DataFrame:
         log = self.spark.read.schema(schemas.SCORE_LOG).parquet(self.log_dir)

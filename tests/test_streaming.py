@@ -128,3 +128,25 @@ def test_hourly_presence_sends_each_report_once(spark, tmp_path):
     assert sorted(map(tuple, job.result().collect())) == [(10, T0, 1, 3), (10, T0 + day, 1, 3), (20, T0, 1, 4), (30, T0, 1, 1)]
     # Two distinct counts side by side would expand every report into two rows.
     assert "Expand" not in job.hourly(_all(spark))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_late_report_recomputes_only_its_user_and_day(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    registry = spark.createDataFrame(REGISTRY, schemas.NEIGHBOURHOODS)
+    reread = []
+
+    class Watched(rs.DailyScoresStream):
+        def changed(self, stored, keys, batch):
+            theirs, kept = super().changed(stored, keys, batch)
+            reread.append(sorted(r["id"] for r in theirs.select("id").distinct().collect()))
+            return theirs, kept
+
+    # Made up: user 1 sends one late report of the first day, together with reports of a new day.
+    late = [(20, None, None, 1, 10, _at(50)), (21, None, None, 2, 20, _at(60 * 48))]
+    for batch in (*BATCHES[:2], late):
+        _land(spark, landing, batch)
+        Watched(spark, landing, out, registry).run()
+    assert reread[2] == [1, 2, 3, 20, 21]
+    sent = spark.createDataFrame([r for b in (*BATCHES[:2], late) for r in b], schemas.REPORTS)
+    want = sc.per_stay_scores(sent, registry, daily=True).select("neighbourhood_id", "date", "score")
+    assert sorted(map(tuple, Watched(spark, landing, out, registry).result().collect())) == sorted(map(tuple, want.collect()))
