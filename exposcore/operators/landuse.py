@@ -204,9 +204,11 @@ def area_ratios(
     ids = area_ids.select(AREA_KEY).distinct()
     geo = materialize(area_geometries(prepared, ids))
     classified = classified_buildings(prepared, geo, points)
-    indoor = indoor_areas(indoor_totals(classified), scaled=not documented)
+    # One row per area each. Written one after the other, so that the driver
+    # never holds the plans of all these joins at once.
+    indoor = materialize(indoor_areas(indoor_totals(classified), scaled=not documented))
     belonging = materialize(outdoor_in_areas(prepared, geo, documented))
-    outdoor = outdoor_totals(outermost_outdoors(belonging, nested_outdoor_pairs(belonging), sum_parts=documented))
+    outdoor = materialize(outdoor_totals(outermost_outdoors(belonging, nested_outdoor_pairs(belonging), sum_parts=documented)))
     j = ids.join(outdoor, AREA_KEY, "left").join(indoor, AREA_KEY, "left")
     o = F.coalesce(F.col("outdoor_area"), F.lit(0)).cast("long")
     h = F.coalesce(F.col("house_area"), F.lit(0)).cast("long")

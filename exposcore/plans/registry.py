@@ -40,11 +40,14 @@ def refreshed_registry(
     parts = tables.read_osm_polygons(spark, src_dir).join(new_osm, "osm_id", "left_semi")
     new = new_osm.join(flags, "osm_id", "left").join(hi.lowest_part_names(parts), "osm_id", "left")
 
-    # Ratios of the small areas, old and new, computed once per map id.
+    # Ratios of the small areas, old and new, computed once per map id. Written before
+    # stored and added rows both join them, so that the plan of the land use is built once.
     small_old = reg.filter((F.col("is_big") == F.lit(False)) & F.col("_osm").isNotNull()).select(F.col("_osm").alias(AREA_KEY))
     small_new = new.filter(F.col("is_big") == F.lit(False)).select(F.col("osm_id").alias(AREA_KEY))
-    ratios = areas.ratios_by_area(spark, src_dir, small_old.unionByName(small_new), documented, h.prepared).select(
-        F.col(AREA_KEY).alias("_osm"), F.col("ratio").alias("_new_ratio")
+    ratios = tables.materialize(
+        areas.ratios_by_area(spark, src_dir, small_old.unionByName(small_new), documented, h.prepared).select(
+            F.col(AREA_KEY).alias("_osm"), F.col("ratio").alias("_new_ratio")
+        )
     )
 
     old = (
