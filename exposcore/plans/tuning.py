@@ -58,7 +58,8 @@ def _where(settings: list[Setting], holds) -> Column:
 def indoor_surfaces(prepared: DataFrame, points: DataFrame, areas: DataFrame, settings: list[Setting]) -> DataFrame:
     """House and commercial surface per setting and area."""
     counts = lu.poi_counts(prepared, points).select("osm_id", "part", "pois")
-    rows = lu.buildings_in_areas(prepared, areas).join(counts, ["osm_id", "part"], "left")
+    # As many rows as buildings on both sides: neither is one to broadcast.
+    rows = lu.buildings_in_areas(prepared, areas).hint("merge").join(counts, ["osm_id", "part"], "left")
     rows = rows.withColumn("homes", F.when(F.coalesce("pois", F.lit(0)) == 0, F.array(*[F.lit(s.name) for s in settings])).otherwise(
         _where(settings, lambda s: F.coalesce(F.col("building").isin(s.residential), F.lit(False)))
     ))
@@ -79,7 +80,7 @@ def outdoor_surfaces(prepared: DataFrame, areas: DataFrame, settings: list[Setti
     inside = tables.materialize(spatial.attach(inside, found, columns[2:]))
     nested = spatial.polygons_within(inside, inside, same=[AREA_KEY]).filter(differ)
     nested = nested.select(AREA_KEY, F.col("i_osm_id").alias("osm_id"), F.explode(F.array_intersect("i_settings", "c_settings")).alias("setting")).distinct()
-    rows = inside.select(AREA_KEY, "osm_id", "way_area", F.explode("settings").alias("setting")).join(nested, ["setting", AREA_KEY, "osm_id"], "left_anti")
+    rows = inside.select(AREA_KEY, "osm_id", "way_area", F.explode("settings").alias("setting")).hint("merge").join(nested, ["setting", AREA_KEY, "osm_id"], "left_anti")
     return rows.groupBy("setting", AREA_KEY).agg(F.floor(F.sum("way_area")).alias("outdoor_area"))
 
 
@@ -103,9 +104,11 @@ def compare_scoring_settings(spark: SparkSession, src_dir: str, settings: list[S
     small = registry.select(F.col("id").alias("neighbourhood_id"), lu.registry_osm_id().alias(AREA_KEY))
     prepared = tables.materialize(spatial.prepare_polygons(tables.read_osm_polygons(spark, src_dir)))
     areas = tables.materialize(lu.area_geometries(prepared, small.filter(F.col(AREA_KEY).isNotNull())))
-    indoor = indoor_surfaces(prepared, tables.read_osm_points(spark, src_dir), areas, settings)
-    outdoor = outdoor_surfaces(prepared, areas, settings)
-    points = stay_points(tables.read_reports(spark, src_dir), settings)
+    # A few rows per area each. Written one after the other, so that the driver
+    # never holds the plans of all these joins at once.
+    indoor = tables.materialize(indoor_surfaces(prepared, tables.read_osm_points(spark, src_dir), areas, settings))
+    outdoor = tables.materialize(outdoor_surfaces(prepared, areas, settings))
+    points = tables.materialize(stay_points(tables.read_reports(spark, src_dir), settings))
 
     weights = F.array(*[F.struct(F.lit(s.name).alias("setting"), F.lit(float(s.outdoor)).alias("w_o"), F.lit(float(s.commercial)).alias("w_c"), F.lit(float(s.house)).alias("w_h")) for s in settings])
     rows = small.select("*", F.inline(weights)).join(indoor, ["setting", AREA_KEY], "left").join(outdoor, ["setting", AREA_KEY], "left").join(points, ["setting", "neighbourhood_id"], "left")
